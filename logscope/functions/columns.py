@@ -27,10 +27,6 @@ LINE_PATTERN = (
 UUID_PATTERN = r"(?U)\b[0-9a-fA-F]{8}-[0-9a-fA-F-]{27,}\b"
 # Whole-word digit runs.
 NUMBER_PATTERN = r"(?U)\b\d+\b"
-# Leading or trailing Unicode white space, as Python's str.strip() removes.
-STRIP_PATTERN = r"(?U)^\s+|\s+$"
-# A line holding at least one character that is not Unicode white space.
-NON_BLANK_PATTERN = r"(?U)\S"
 # A time token that begins with a calendar date: date, optional clock time
 # with optional seconds and fraction, optional zone.
 TIME_TOKEN_PATTERN = (
@@ -39,21 +35,27 @@ TIME_TOKEN_PATTERN = (
 )
 # TF-IDF terms: maximal runs of two or more letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# The Unicode White_Space characters, the set Java's (?U)\s matches.
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 
 
 def strip(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space (no regex needed)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def without_trailing_cr(col: Column) -> Column:
     """Drop one trailing carriage return (CRLF files read line by line)."""
-    return F.regexp_replace(col, r"\r$", "")
+    return F.when(col.endswith("\r"), F.substring(col, F.lit(1), F.char_length(col) - 1)).otherwise(col)
 
 
 def is_blank(col: Column) -> Column:
     """True when the text is empty or only Unicode white space."""
-    return ~col.rlike(NON_BLANK_PATTERN)
+    return strip(col) == F.lit("")
 
 
 def normalize_severity(raw_level: Column) -> Column:
@@ -83,18 +85,10 @@ def parse_time_token(token: Column) -> Column:
     (the session time zone is pinned to UTC by every job).
     """
     shaped = token.rlike(TIME_TOKEN_PATTERN)
-    clock = F.regexp_extract(token, TIME_TOKEN_PATTERN, 2)
-    seconds = F.regexp_extract(token, TIME_TOKEN_PATTERN, 3)
-    normalised = F.concat(
-        F.regexp_extract(token, TIME_TOKEN_PATTERN, 1),
-        F.when(clock == "", F.lit("")).otherwise(
-            F.concat(F.lit("T"), clock, F.when(seconds == "", F.lit(":00")).otherwise(seconds))
-        ),
-        F.regexp_extract(token, TIME_TOKEN_PATTERN, 4),
-    )
-    return F.when(shaped, F.try_to_timestamp(normalised)).otherwise(
-        F.lit(None).cast("timestamp")
-    )
+    with_seconds = F.regexp_replace(token, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|Z|[+-])", "$1:00")
+    # A clock time without seconds is rare: only then is the token rewritten.
+    parsed = F.coalesce(F.try_to_timestamp(token), F.try_to_timestamp(with_seconds))
+    return F.when(shaped, parsed).otherwise(F.lit(None).cast("timestamp"))
 
 
 def message_signature(message: Column, length: int = config.SIGNATURE_LENGTH) -> Column:

@@ -13,39 +13,48 @@ The big side is shuffled once, by (file, bucket).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_LINES = 65_536
 
 
+def bucket_of(line_no: Column, bucket_lines: int = DEFAULT_BUCKET_LINES) -> Column:
+    """The bucket of consecutive line numbers a line belongs to."""
+    return F.floor((line_no - 1) / bucket_lines).cast("long")
+
+
+def bucket_bounds(times: DataFrame, keys: list[str]) -> DataFrame:
+    """Per bucket: first and last valid time in line order."""
+    ts = F.col("timestamp")
+    timed_line = F.when(ts.isNotNull(), F.col("line_no"))
+    return times.groupBy(*keys).agg(
+        F.min_by(ts, timed_line).alias("_bfirst"), F.max_by(ts, timed_line).alias("_blast")
+    )
+
+
 def fill_timestamps(
     logs: DataFrame,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
-    time_col: str = "timestamp",
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
-    """Forward-fill, then backward-fill, ``time_col`` per ``source_path``.
+    """Forward-fill, then backward-fill, ``timestamp`` per ``source_path``.
 
     Rows that share ``source_path`` and ``line_no`` (a file delivered twice)
     are identical, so they receive equal times. Times are not sorted or
-    corrected. The result does not depend on ``bucket_lines``.
+    corrected. The result does not depend on ``bucket_lines``. If ``logs``
+    already has a ``_bucket`` column (and is partitioned by it), it is used;
+    ``bounds`` may supply :func:`bucket_bounds` computed more cheaply.
     """
-    columns = logs.columns
-    ts = F.col(time_col)
-    bucketed = logs.withColumn("_bucket", F.floor((F.col("line_no") - 1) / bucket_lines))
+    columns = [c for c in logs.columns if c != "_bucket"]
+    bucketed = logs if "_bucket" in logs.columns else logs.withColumn("_bucket", bucket_of(F.col("line_no"), bucket_lines))
     in_bucket = Window.partitionBy("source_path", "_bucket").orderBy("line_no")
-    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    windowed = (
-        bucketed.withColumn("_ffill", F.last(ts, ignorenulls=True).over(running))
-        .withColumn("_bfirst", F.first(ts, ignorenulls=True).over(whole_bucket))
-        .withColumn("_blast", F.last(ts, ignorenulls=True).over(whole_bucket))
-    )
-    buckets = windowed.groupBy("source_path", "_bucket").agg(
-        F.max("_bfirst").alias("_bfirst"), F.max("_blast").alias("_blast")
-    )
+    windowed = bucketed.withColumn("_ffill", F.last("timestamp", ignorenulls=True).over(running))
+    if bounds is None:
+        bounds = bucket_bounds(bucketed, ["source_path", "_bucket"])
     by_file = Window.partitionBy("source_path").orderBy("_bucket")
-    carried = buckets.select(
+    carried = bounds.select(
         "source_path",
         "_bucket",
         F.last("_blast", ignorenulls=True)
@@ -59,7 +68,7 @@ def fill_timestamps(
     return filled.select(
         *[
             F.coalesce(F.col("_ffill"), F.col("_carry"), F.col("_file_first")).alias(c)
-            if c == time_col
+            if c == "timestamp"
             else F.col(c)
             for c in columns
         ]

@@ -28,7 +28,10 @@ LOG_COLUMNS = RAW_COLUMNS + [
 
 # The matched prefix of a structured line: everything before the message.
 _PREFIX_PATTERN = r"(?Ud)^(\S+\s+\[[A-Z]+\]\s+(?:[A-Za-z_]\w*=\S+\s+(?=.))++)"
+# Within a matched prefix: time token, level and the white space after it.
 _HEAD_PATTERN = r"(?U)^(\S+)\s+\[([A-Z]+)\]\s+"
+_HEAD_GROUP = r"(?U)^(\S+\s+\[[A-Z]+\]\s+)"
+_TOKEN_PATTERN = r"(?U)^(\S+)"
 
 
 def cap_lines_per_source(lines: DataFrame, cap: int | None = config.MAX_LINES_PER_FILE) -> DataFrame:
@@ -54,20 +57,31 @@ def split_lines(lines: DataFrame) -> DataFrame:
     ``_rest`` next to the input columns.
     """
     prefix = F.regexp_extract(F.col("raw_line"), _PREFIX_PATTERN, 1)
+    head = F.regexp_extract(F.col("_prefix"), _HEAD_GROUP, 1)
     return (
         lines.withColumn("_prefix", prefix)
         .withColumn("_matched", F.col("_prefix") != F.lit(""))
-        .withColumn("_time_token", F.regexp_extract("_prefix", _HEAD_PATTERN, 1))
-        .withColumn("_raw_level", F.regexp_extract("_prefix", _HEAD_PATTERN, 2))
-        .withColumn("_tokens", F.regexp_replace("_prefix", _HEAD_PATTERN, ""))
-        .withColumn(
-            "_rest",
-            F.expr("substring(raw_line, char_length(_prefix) + 1)"),
-        )
-        .drop("_prefix")
+        .withColumn("_head", F.when(F.col("_matched"), head))
+        .withColumn("_time_token", F.regexp_extract("_head", _TOKEN_PATTERN, 1))
+        .withColumn("_raw_level", F.regexp_extract("_head", _HEAD_PATTERN, 2))
+        .withColumn("_tokens", F.expr("substring(_prefix, char_length(_head) + 1)"))
+        .withColumn("_rest", F.expr("substring(raw_line, char_length(_prefix) + 1)"))
+        .drop("_prefix", "_head")
     )
 
 
+def line_times(lines: DataFrame) -> DataFrame:
+    """Only the parsed time of each line (null when unmatched or invalid).
+
+    The cheap part of :func:`parse_log_lines`, used where only times matter.
+    """
+    prefix = F.regexp_extract(C.without_trailing_cr(F.col("raw_line")), _PREFIX_PATTERN, 1)
+    token = F.regexp_extract(prefix, _TOKEN_PATTERN, 1)
+    return lines.withColumn(
+        "timestamp", F.when(prefix != F.lit(""), C.parse_time_token(token)).otherwise(F.lit(None).cast("timestamp"))
+    ).drop("raw_line")
+
+
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Parse non-blank numbered lines into the ``logs`` columns.
 
@@ -80,6 +94,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     parts = split_lines(lines.withColumn("raw_line", raw))
     matched = F.col("_matched")
     tokens = F.col("_tokens")
+    extra = [c for c in lines.columns if c not in RAW_COLUMNS]
 
     def field(key: str, default: str):
         return F.when(matched, C.field_value(tokens, key, default)).otherwise(F.lit(default))
@@ -90,6 +105,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         "source_path",
         "line_no",
         "raw_line",
+        *extra,
         F.when(matched, C.parse_time_token(F.col("_time_token")))
         .otherwise(F.lit(None).cast("timestamp"))
         .alias("timestamp"),

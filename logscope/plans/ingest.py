@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logscope import config
-from logscope.operators.filling import DEFAULT_BUCKET_LINES, fill_timestamps
-from logscope.operators.parsing import cap_lines_per_source, drop_blank_lines, parse_log_lines
+from logscope.operators.filling import DEFAULT_BUCKET_LINES, bucket_bounds, bucket_of, fill_timestamps
+from logscope.operators.parsing import cap_lines_per_source, drop_blank_lines, line_times, parse_log_lines
 from logscope.sources.archives import scan_log_archives
 from logscope.sources.log_lines import scan_log_files
 
@@ -17,11 +18,28 @@ def ingest_raw_lines(
     raw_lines: DataFrame,
     cap: int | None = config.MAX_LINES_PER_FILE,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Cap lines per file, drop blank lines, parse, then fill times per file."""
+    """Cap lines per file, drop blank lines, parse, then fill times per file.
+
+    The raw lines are shuffled once by (file, line bucket), the distribution
+    the time fill needs, and parsed after that shuffle: raw lines are smaller
+    than parsed rows, and the regular-expression work then runs in
+    ``partitions`` tasks (default ``spark.sql.shuffle.partitions``) however
+    few splits the input has. Per-bucket time bounds come from a light parse
+    of the same shuffled lines.
+    """
+    spark = raw_lines.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     capped = cap_lines_per_source(raw_lines, cap)
-    parsed = parse_log_lines(drop_blank_lines(capped))
-    return fill_timestamps(parsed, bucket_lines=bucket_lines)
+    shuffled = (
+        drop_blank_lines(capped)
+        .withColumn("_bucket", bucket_of(F.col("line_no"), bucket_lines))
+        .repartition(n, "source_path", "_bucket")
+    )
+    keys = ["source_path", "_bucket", "source_file", "source_rank"]
+    bounds = bucket_bounds(line_times(shuffled), keys).drop("source_file", "source_rank")
+    return fill_timestamps(parse_log_lines(shuffled), bucket_lines=bucket_lines, bounds=bounds)
 
 
 def ingest_log_files(
@@ -53,8 +71,6 @@ def write_logs(logs: DataFrame, path: str) -> None:
 
     Rows without a time go to the null-day partition.
     """
-    from pyspark.sql import functions as F
-
     (
         logs.withColumn("day", F.to_date("timestamp"))
         .write.mode("overwrite")
