@@ -71,6 +71,13 @@ def normalize_severity(raw_level: Column) -> Column:
     )
 
 
+def severity_of_level(level: Column) -> Column:
+    """Severity of a bracketed level token by one map lookup; '' gives UNKNOWN."""
+    table = {name: name for name in config.KNOWN_SEVERITIES} | config.SEVERITY_ALIASES
+    lookup = F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
+    return F.coalesce(F.try_element_at(lookup, level), F.lit("UNKNOWN"))
+
+
 def is_critical(severity: Column) -> Column:
     """True for the failure severities ERROR and CRITICAL."""
     return severity.isin(*config.CRITICAL_SEVERITIES)

@@ -66,9 +66,9 @@ def parse_quality_by_file(scanned: DataFrame, bucket_lines: int | None = None) -
     ``scanned`` holds the numbered lines of the configured files.
     """
     raw = C.without_trailing_cr(F.col("raw_line"))
-    flags = split_lines(scanned.withColumn("raw_line", raw)).withColumn("_blank", C.is_blank(raw))
+    flags = split_lines(scanned.withColumn("raw_line", raw)).withColumn("_blank", C.is_blank(F.col("raw_line")))
     parsed_ok = ~F.col("_blank")
-    level = C.normalize_severity(F.col("_raw_level"))
+    level = C.severity_of_level(F.col("_raw_level"))
     per_file = flags.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("_blank")).cast("long").alias("blank_lines"),
@@ -82,7 +82,7 @@ def parse_quality_by_file(scanned: DataFrame, bucket_lines: int | None = None) -
         .cast("long")
         .alias("untimed_lines"),
     )
-    parsed = parse_log_lines(scanned.filter(~C.is_blank(raw)))
+    parsed = parse_log_lines(scanned.withColumn("raw_line", raw).filter(~C.is_blank(F.col("raw_line"))))
     filled = fill_timestamps(parsed) if bucket_lines is None else fill_timestamps(parsed, bucket_lines)
     unfilled = filled.groupBy("source_path").agg(
         F.count_if(F.col("timestamp").isNull()).cast("long").alias("unfilled_lines")

@@ -26,12 +26,21 @@ LOG_COLUMNS = RAW_COLUMNS + [
     "message",
 ]
 
-# The matched prefix of a structured line: everything before the message.
-_PREFIX_PATTERN = r"(?Ud)^(\S+\s+\[[A-Z]+\]\s+(?:[A-Za-z_]\w*=\S+\s+(?=.))++)"
-# Within a matched prefix: time token, level and the white space after it.
-_HEAD_PATTERN = r"(?U)^(\S+)\s+\[([A-Z]+)\]\s+"
-_HEAD_GROUP = r"(?U)^(\S+\s+\[[A-Z]+\]\s+)"
-_TOKEN_PATTERN = r"(?U)^(\S+)"
+# Each parsed piece comes from its own single pattern over the raw line, so
+# every output column refers to the line once. Catalyst may inline these
+# columns into filters it pushes towards the scan (for example the failure
+# filter); single references keep such a filter at one match per line.
+# The structured prefix: time token, bracketed upper-case level, and one or
+# more key=value tokens each followed by white space, with a non-empty rest.
+# The token run is possessive so very long lines cannot overflow the stack;
+# the lookahead makes the last token give up the message when a line ends in
+# tokens, as a backtracking matcher would.
+_TOKENS = r"(?:[A-Za-z_]\w*=\S+\s+(?=.))++"
+_TIME_TOKEN_PATTERN = r"(?Ud)^(\S+)\s+\[[A-Z]+\]\s+" + _TOKENS
+_LEVEL_PATTERN = r"(?Ud)^\S+\s+\[([A-Z]+)\]\s+" + _TOKENS
+_FIELDS_PATTERN = r"(?Ud)^\S+\s+\[[A-Z]+\]\s+(" + _TOKENS + ")"
+# The message: the rest after a matched prefix, or the whole line otherwise.
+_MESSAGE_PATTERN = r"(?Ud)^(?:\S+\s+\[[A-Z]+\]\s+" + _TOKENS + r")?(.*)$"
 
 
 def cap_lines_per_source(lines: DataFrame, cap: int | None = config.MAX_LINES_PER_FILE) -> DataFrame:
@@ -51,22 +60,18 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the pieces of the line pattern: ``_tokens`` is empty when unmatched.
+    """Add the pieces of the line pattern; ``_raw_level`` is empty when unmatched.
 
-    Adds ``_matched``, ``_time_token``, ``_raw_level``, ``_tokens`` and
-    ``_rest`` next to the input columns.
+    Adds ``_matched``, ``_time_token``, ``_raw_level`` and ``_tokens`` next
+    to the input columns; one trailing carriage return is removed first.
     """
-    prefix = F.regexp_extract(F.col("raw_line"), _PREFIX_PATTERN, 1)
-    head = F.regexp_extract(F.col("_prefix"), _HEAD_GROUP, 1)
+    raw = F.col("raw_line")
     return (
-        lines.withColumn("_prefix", prefix)
-        .withColumn("_matched", F.col("_prefix") != F.lit(""))
-        .withColumn("_head", F.when(F.col("_matched"), head))
-        .withColumn("_time_token", F.regexp_extract("_head", _TOKEN_PATTERN, 1))
-        .withColumn("_raw_level", F.regexp_extract("_head", _HEAD_PATTERN, 2))
-        .withColumn("_tokens", F.expr("substring(_prefix, char_length(_head) + 1)"))
-        .withColumn("_rest", F.expr("substring(raw_line, char_length(_prefix) + 1)"))
-        .drop("_prefix", "_head")
+        lines.withColumn("raw_line", C.without_trailing_cr(raw))
+        .withColumn("_raw_level", F.regexp_extract(raw, _LEVEL_PATTERN, 1))
+        .withColumn("_matched", F.col("_raw_level") != F.lit(""))
+        .withColumn("_time_token", F.regexp_extract(raw, _TIME_TOKEN_PATTERN, 1))
+        .withColumn("_tokens", F.regexp_extract(raw, _FIELDS_PATTERN, 1))
     )
 
 
@@ -75,11 +80,8 @@ def line_times(lines: DataFrame) -> DataFrame:
 
     The cheap part of :func:`parse_log_lines`, used where only times matter.
     """
-    prefix = F.regexp_extract(C.without_trailing_cr(F.col("raw_line")), _PREFIX_PATTERN, 1)
-    token = F.regexp_extract(prefix, _TOKEN_PATTERN, 1)
-    return lines.withColumn(
-        "timestamp", F.when(prefix != F.lit(""), C.parse_time_token(token)).otherwise(F.lit(None).cast("timestamp"))
-    ).drop("raw_line")
+    token = F.regexp_extract(C.without_trailing_cr(F.col("raw_line")), _TIME_TOKEN_PATTERN, 1)
+    return lines.withColumn("timestamp", C.parse_time_token(token)).drop("raw_line")
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -88,43 +90,34 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     A matched line gives its time (null unless an ISO-8601 date-time), the
     five named fields, its normalised severity and the stripped message. An
     unmatched line is kept as an UNKNOWN row whose message is the stripped
-    line. Times are not filled here; see :func:`fill_timestamps`.
+    line. Times are not filled here; see :func:`fill_timestamps`. One
+    trailing carriage return is removed first.
     """
-    raw = C.without_trailing_cr(F.col("raw_line"))
-    parts = split_lines(lines.withColumn("raw_line", raw))
-    matched = F.col("_matched")
-    tokens = F.col("_tokens")
+    lines = lines.withColumn("raw_line", C.without_trailing_cr(F.col("raw_line")))
+    raw = F.col("raw_line")
     extra = [c for c in lines.columns if c not in RAW_COLUMNS]
-
-    def field(key: str, default: str):
-        return F.when(matched, C.field_value(tokens, key, default)).otherwise(F.lit(default))
-
-    return parts.select(
+    tokens = F.regexp_extract(raw, _FIELDS_PATTERN, 1)
+    return lines.select(
         "source_file",
         "source_rank",
         "source_path",
         "line_no",
         "raw_line",
         *extra,
-        F.when(matched, C.parse_time_token(F.col("_time_token")))
-        .otherwise(F.lit(None).cast("timestamp"))
-        .alias("timestamp"),
-        field("source", "unknown").alias("log_source"),
-        field("service", "unknown").alias("component"),
-        field("host", "unknown").alias("host"),
-        field("traceId", "").alias("trace_id"),
-        field("orderId", "").alias("order_id"),
-        F.when(matched, C.normalize_severity(F.col("_raw_level")))
-        .otherwise(F.lit("UNKNOWN"))
-        .alias("severity"),
-        C.strip(F.when(matched, F.col("_rest")).otherwise(F.col("raw_line"))).alias("message"),
+        C.parse_time_token(F.regexp_extract(raw, _TIME_TOKEN_PATTERN, 1)).alias("timestamp"),
+        C.field_value(tokens, "source", "unknown").alias("log_source"),
+        C.field_value(tokens, "service", "unknown").alias("component"),
+        C.field_value(tokens, "host", "unknown").alias("host"),
+        C.field_value(tokens, "traceId", "").alias("trace_id"),
+        C.field_value(tokens, "orderId", "").alias("order_id"),
+        C.severity_of_level(F.regexp_extract(raw, _LEVEL_PATTERN, 1)).alias("severity"),
+        C.strip(F.regexp_extract(raw, _MESSAGE_PATTERN, 1)).alias("message"),
     )
 
 
 def matched_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines that match the line pattern, split into pieces."""
-    raw = C.without_trailing_cr(F.col("raw_line"))
-    return split_lines(lines.withColumn("raw_line", raw)).filter(F.col("_matched"))
+    return split_lines(lines).filter(F.col("_matched"))
 
 
 def extract_log_fields(lines: DataFrame) -> DataFrame:
