@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope import config
-from logscope.operators.signatures import critical_rows, ranked, with_signature
+from logscope.operators.parsing import LOGS_SQL
+from logscope.operators.signatures import SIGNATURE_SQL_EXPR, critical_rows, ranked, with_signature
 
 WINDOW_COLUMNS = ["window_start", "window_end", "anchor_timestamp", "sources_involved", "event_count"]
 _DAY_MINUTES = 1440
@@ -164,3 +165,53 @@ def correlated_windows_custom_width(logs: DataFrame, minutes: int = 7) -> DataFr
     """Correlated windows of any width, binned from midnight of the first failure's day."""
     return correlated_windows(logs, minutes)
 
+
+
+# Reference SQL (DuckDB); see parsing.LOGS_SQL.
+_SQL_BINS = """
+, binned AS (
+    SELECT *, make_timestamp(CAST(floor(epoch_us(timestamp) / 300000000) AS BIGINT) * 300000000) AS window_start
+    FROM critical WHERE timestamp IS NOT NULL
+), windows AS (
+    SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, min(timestamp) AS anchor_timestamp,
+           list_sort(list_distinct(list(source_file))) AS sources_involved, count(*) AS event_count
+    FROM binned GROUP BY window_start HAVING count(DISTINCT source_file) >= 2
+), top AS (
+    SELECT CAST(row_number() OVER (ORDER BY event_count DESC, window_start) AS INTEGER) AS rank, *
+    FROM windows ORDER BY event_count DESC, window_start LIMIT 10
+)
+"""
+CORRELATED_WINDOWS_SQL = LOGS_SQL + _SQL_BINS + "SELECT * FROM windows"
+TOP_CORRELATED_WINDOWS_SQL = LOGS_SQL + _SQL_BINS + "SELECT * FROM top"
+WINDOW_EVENTS_SQL = LOGS_SQL + _SQL_BINS + """
+SELECT b.window_start, t.rank, b.source_path, b.line_no, b.timestamp, b.source_file, b.component, b.severity, b.message
+FROM binned b JOIN top t USING (window_start)"""
+WINDOW_EVENT_SAMPLES_SQL = LOGS_SQL + _SQL_BINS + """
+, ranked AS (
+    SELECT t.rank, b.window_start,
+           CAST(row_number() OVER (PARTITION BY b.window_start ORDER BY b.timestamp, b.source_rank, b.source_path, b.line_no) AS INTEGER) AS pos,
+           b.source_path, b.line_no, b.timestamp, b.source_file, b.component, b.severity, b.message
+    FROM binned b JOIN top t USING (window_start) WHERE t.rank <= 5
+)
+SELECT * FROM ranked WHERE pos <= 8"""
+WINDOW_SOURCE_COUNTS_SQL = LOGS_SQL + _SQL_BINS + """
+SELECT b.window_start, b.source_file, count(*) AS event_count
+FROM binned b JOIN windows w USING (window_start) GROUP BY b.window_start, b.source_file"""
+WINDOW_SIGNATURE_PAIRS_SQL = LOGS_SQL + _SQL_BINS + """
+, sigs AS (
+    SELECT DISTINCT b.window_start, """ + SIGNATURE_SQL_EXPR + """ AS signature
+    FROM binned b JOIN windows w USING (window_start)
+)
+SELECT a.signature AS signature_a, c.signature AS signature_b, count(*) AS windows
+FROM sigs a JOIN sigs c ON a.window_start = c.window_start AND a.signature < c.signature
+GROUP BY a.signature, c.signature"""
+CORRELATED_WINDOWS_CUSTOM_WIDTH_SQL = LOGS_SQL + """
+, timed AS (SELECT * FROM critical WHERE timestamp IS NOT NULL)
+, origin AS (SELECT date_trunc('day', min(timestamp)) AS o FROM timed)
+, binned AS (
+    SELECT timed.*, o + to_microseconds(CAST(floor((epoch_us(timestamp) - epoch_us(o)) / 420000000) AS BIGINT) * 420000000) AS window_start
+    FROM timed, origin
+)
+SELECT window_start, window_start + INTERVAL 7 MINUTE AS window_end, min(timestamp) AS anchor_timestamp,
+       list_sort(list_distinct(list(source_file))) AS sources_involved, count(*) AS event_count
+FROM binned GROUP BY window_start HAVING count(DISTINCT source_file) >= 2"""

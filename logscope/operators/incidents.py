@@ -64,3 +64,29 @@ def incident_documents(incidents: DataFrame) -> DataFrame:
         labelled_document().alias("labelled"),
         compact_document().alias("compact"),
     )
+
+
+# Reference SQL (DuckDB) over the incidents table.
+SCAN_INCIDENTS_SQL = "SELECT * FROM incidents"
+INCIDENT_METADATA_SQL = """
+SELECT incident_id, coalesce(title, '') AS title, coalesce(component_affected, '') AS component_affected,
+       coalesce(severity, '') AS severity, coalesce(array_to_string(tags, ', '), '') AS tags
+FROM incidents"""
+_SQL_STEPS = "coalesce(array_to_string(resolution_steps, '; '), '')"
+_SQL_TAGS = "coalesce(array_to_string(tags, ', '), '')"
+INCIDENT_DOCUMENTS_SQL = f"""
+SELECT incident_id,
+       'Incident ' || incident_id || ': ' || coalesce(title, '') || chr(10) ||
+       'Component affected: ' || coalesce(component_affected, '') || chr(10) ||
+       'Error signature: ' || coalesce(error_signature, '') || chr(10) ||
+       'Root cause: ' || coalesce(root_cause, '') || chr(10) ||
+       'Resolution steps: ' || {_SQL_STEPS} || chr(10) ||
+       'Severity: ' || coalesce(severity, '') || chr(10) ||
+       'Tags: ' || {_SQL_TAGS} AS labelled,
+       concat_ws(' ', coalesce(title, ''), coalesce(component_affected, ''), coalesce(error_signature, ''),
+                 coalesce(root_cause, ''), {_SQL_STEPS}, {_SQL_TAGS}) AS compact
+FROM incidents"""
+COMPACT_DOCUMENT_SQL_EXPR = (
+    "concat_ws(' ', coalesce(title, ''), coalesce(component_affected, ''), coalesce(error_signature, ''), "
+    f"coalesce(root_cause, ''), {_SQL_STEPS}, {_SQL_TAGS})"
+)

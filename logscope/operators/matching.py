@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscope.operators.parsing import LOGS_SQL
 from logscope.operators.signatures import EVENT_COLUMNS, critical_rows
 
 
@@ -36,3 +37,17 @@ def affected_after_first(logs: DataFrame, phrase: str = "conveyor encoder read")
         .groupBy("component")
         .agg(F.count(F.lit(1)).alias("failures"), F.min("timestamp").alias("first_failure"))
     )
+
+
+# Reference SQL (DuckDB); see parsing.LOGS_SQL.
+ERRORS_MATCHING_SQL = LOGS_SQL + """
+SELECT source_path, line_no, timestamp, source_file, component, severity, message FROM critical
+WHERE contains(lower(message), lower('kiln temperature probe'))"""
+COUNT_ERRORS_MATCHING_SQL = LOGS_SQL + """
+SELECT count(*) FILTER (WHERE contains(lower(message), lower('kiln temperature probe'))) AS matches FROM critical"""
+AFFECTED_AFTER_FIRST_SQL = LOGS_SQL + """
+, first_mention AS (
+    SELECT min(timestamp) AS t0 FROM critical WHERE contains(lower(message), lower('conveyor encoder read'))
+)
+SELECT component, count(*) AS failures, min(timestamp) AS first_failure
+FROM critical, first_mention WHERE timestamp > t0 GROUP BY component"""

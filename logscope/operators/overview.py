@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope.functions import columns as C
 from logscope.operators.filling import fill_timestamps
-from logscope.operators.parsing import parse_log_lines, split_lines
+from logscope.operators.parsing import LOGS_SQL, parse_log_lines, split_lines
 
 
 def _rows():
@@ -128,3 +128,39 @@ def log_timeline(logs: DataFrame, ranges: int = 64) -> DataFrame:
     return numbered.join(F.broadcast(offsets), "_range").select(
         (F.col("_offset") + F.col("_pos")).cast("long").alias("position"), *columns
     )
+
+
+# Reference SQL (DuckDB); see parsing.LOGS_SQL.
+LOG_OVERVIEW_SQL = LOGS_SQL + """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE severity IN ('ERROR', 'CRITICAL')) AS critical_rows,
+       count(DISTINCT source_file) AS distinct_sources FROM logs"""
+SEVERITY_DISTRIBUTION_SQL = LOGS_SQL + "SELECT severity, count(*) AS rows FROM logs GROUP BY severity"
+RECORDS_PER_SOURCE_SQL = LOGS_SQL + "SELECT source_file, count(*) AS rows FROM logs GROUP BY source_file"
+SEVERITY_BY_SOURCE_SQL = LOGS_SQL + "SELECT source_file, severity, count(*) AS rows FROM logs GROUP BY source_file, severity"
+DAILY_LOG_OVERVIEW_SQL = LOGS_SQL + """
+SELECT CAST(timestamp AS DATE) AS day, count(*) AS total_rows,
+       count(*) FILTER (WHERE severity IN ('ERROR', 'CRITICAL')) AS critical_rows,
+       count(DISTINCT source_file) AS distinct_sources FROM logs GROUP BY day"""
+HOURLY_FAILURES_BY_SOURCE_SQL = LOGS_SQL + """
+SELECT date_trunc('hour', timestamp) AS hour_start, source_file, count(*) AS failures
+FROM critical WHERE timestamp IS NOT NULL GROUP BY hour_start, source_file"""
+LOG_TIMELINE_SQL = LOGS_SQL + """
+SELECT row_number() OVER (ORDER BY timestamp IS NULL, timestamp, source_rank, source_path, line_no) AS position,
+       timestamp, source_file, source_path, line_no, component, severity, message FROM logs"""
+PARSE_QUALITY_BY_FILE_SQL = LOGS_SQL + """
+, per_file AS (
+    SELECT source_path, count(*) AS lines,
+           count(*) FILTER (WHERE trim(raw_line, '""" + "".join(chr(c) for c in [9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]) + """') = '') AS blank_lines
+    FROM scanned GROUP BY source_path
+), parsed_counts AS (
+    SELECT source_path, count(*) FILTER (WHERE NOT _matched) AS unparsed_lines,
+           count(*) FILTER (WHERE severity = 'UNKNOWN') AS unknown_severity,
+           count(*) FILTER (WHERE _ts IS NULL) AS untimed_lines
+    FROM parsed GROUP BY source_path
+), unfilled AS (
+    SELECT source_path, count(*) FILTER (WHERE timestamp IS NULL) AS unfilled_lines FROM filled GROUP BY source_path
+)
+SELECT f.source_path, f.lines, f.blank_lines, coalesce(p.unparsed_lines, 0) AS unparsed_lines,
+       coalesce(p.unknown_severity, 0) AS unknown_severity, coalesce(p.untimed_lines, 0) AS untimed_lines,
+       coalesce(u.unfilled_lines, 0) AS unfilled_lines
+FROM per_file f LEFT JOIN parsed_counts p USING (source_path) LEFT JOIN unfilled u USING (source_path)"""

@@ -152,3 +152,100 @@ def normalize_severity(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
         .select("raw_level", C.normalize_severity(F.col("raw_level")).alias("severity"), "lines")
     )
+
+
+# Reference SQL (DuckDB) for the logs table, used by tests as an independent
+# statement of ingestion: the same line pattern with the Unicode white-space
+# set written out (DuckDB's own \s is ASCII-only), the same time rules and a
+# per-file fill with window functions. LOGS_SQL defines the CTEs ``scanned``
+# (configured files, CR removed), ``nonblank``, ``split`` and ``parsed``
+# (times not filled), ``filled``, ``logs`` (capped at 50,000 lines per file
+# before filling) and ``critical``; append a final SELECT.
+_SQL_WS = "\\t\\n\\x{0b}\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
+_SQL_S = "[" + _SQL_WS + "]"
+_SQL_NS = "[^" + _SQL_WS + "]"
+SQL_LINE_PATTERN = (
+    "^(" + _SQL_NS + "+)" + _SQL_S + "+\\[([A-Z]+)\\]" + _SQL_S + "+((?:[A-Za-z_]\\w*=" + _SQL_NS + "+"
+    + _SQL_S + "+)+)(.+)$"
+)
+_SQL_TRIM = "".join(chr(c) for c in [9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                      0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+
+
+def _sql_field(key: str, default: str) -> str:
+    return (
+        f"coalesce(list_extract(regexp_extract_all(_kv, '(?:^|{_SQL_S}){key}=({_SQL_NS}+)', 1), -1), '{default}')"
+    )
+
+
+LOGS_SQL = f"""
+WITH scanned AS (
+    SELECT source_file,
+           CAST(CASE source_file WHEN 'application.log' THEN 0 WHEN 'docker.log' THEN 1 ELSE 2 END AS INTEGER) AS source_rank,
+           source_path, CAST(line_no AS BIGINT) AS line_no,
+           CASE WHEN ends_with(raw_line, chr(13)) THEN substr(raw_line, 1, length(raw_line) - 1) ELSE raw_line END AS raw_line
+    FROM log_lines
+    WHERE source_file IN ('application.log', 'docker.log', 'plc.log')
+), nonblank AS (
+    SELECT * FROM scanned WHERE trim(raw_line, '{_SQL_TRIM}') <> ''
+), split AS (
+    SELECT *, regexp_matches(raw_line, '{SQL_LINE_PATTERN}') AS _matched,
+           regexp_extract(raw_line, '{SQL_LINE_PATTERN}', 1) AS _token,
+           regexp_extract(raw_line, '{SQL_LINE_PATTERN}', 2) AS _level,
+           regexp_extract(raw_line, '{SQL_LINE_PATTERN}', 3) AS _kv,
+           regexp_extract(raw_line, '{SQL_LINE_PATTERN}', 4) AS _rest
+    FROM nonblank
+), parsed AS (
+    SELECT source_file, source_rank, source_path, line_no, raw_line, _matched, _token, _level,
+           CASE WHEN _matched AND regexp_matches(_token, '^\\d{{4}}-\\d{{2}}-\\d{{2}}(?:[T ]\\d{{2}}:\\d{{2}}(?::\\d{{2}}(?:\\.\\d+)?)?)?(?:Z|[+-]\\d{{2}}(?::?\\d{{2}})?)?$')
+                THEN CASE WHEN regexp_matches(_token, '(?:Z|[+-]\\d{{2}}(?::?\\d{{2}})?)$') AND length(_token) > 10
+                          THEN timezone('UTC', try_cast(_token AS TIMESTAMPTZ))
+                          ELSE try_cast(_token AS TIMESTAMP) END
+           END AS _ts,
+           CASE WHEN _matched THEN {_sql_field('source', 'unknown')} ELSE 'unknown' END AS log_source,
+           CASE WHEN _matched THEN {_sql_field('service', 'unknown')} ELSE 'unknown' END AS component,
+           CASE WHEN _matched THEN {_sql_field('host', 'unknown')} ELSE 'unknown' END AS host,
+           CASE WHEN _matched THEN {_sql_field('traceId', '')} ELSE '' END AS trace_id,
+           CASE WHEN _matched THEN {_sql_field('orderId', '')} ELSE '' END AS order_id,
+           CASE WHEN NOT _matched THEN 'UNKNOWN'
+                WHEN _level IN ('DEBUG', 'INFO', 'WARN', 'ERROR', 'CRITICAL') THEN _level
+                WHEN _level = 'WARNING' THEN 'WARN' WHEN _level = 'FATAL' THEN 'CRITICAL'
+                WHEN _level = 'ERR' THEN 'ERROR' ELSE 'UNKNOWN' END AS severity,
+           trim(CASE WHEN _matched THEN _rest ELSE raw_line END, '{_SQL_TRIM}') AS message
+    FROM split
+), filled AS (
+    SELECT source_file, source_rank, source_path, line_no, raw_line,
+           coalesce(_ts,
+                    last_value(_ts IGNORE NULLS) OVER (PARTITION BY source_path ORDER BY line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    first_value(_ts IGNORE NULLS) OVER (PARTITION BY source_path ORDER BY line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS timestamp,
+           log_source, component, host, trace_id, order_id, severity, message
+    FROM parsed
+), logs AS (
+    SELECT source_file, source_rank, source_path, line_no, raw_line,
+           coalesce(_ts,
+                    last_value(_ts IGNORE NULLS) OVER (PARTITION BY source_path ORDER BY line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    first_value(_ts IGNORE NULLS) OVER (PARTITION BY source_path ORDER BY line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS timestamp,
+           log_source, component, host, trace_id, order_id, severity, message
+    FROM parsed WHERE line_no <= 50000
+), critical AS (
+    SELECT * FROM logs WHERE severity IN ('ERROR', 'CRITICAL')
+)
+"""
+INGEST_LOG_FILES_SQL = LOGS_SQL + "SELECT * FROM logs"
+DROP_BLANK_LINES_SQL = LOGS_SQL + "SELECT source_file, source_rank, source_path, line_no, raw_line FROM nonblank"
+SCAN_LOG_FILES_SQL = LOGS_SQL + "SELECT * FROM scanned"
+CAP_LINES_PER_SOURCE_SQL = LOGS_SQL + "SELECT * FROM scanned WHERE line_no <= 50000"
+PARSE_LOG_LINES_SQL = LOGS_SQL + """SELECT source_file, source_rank, source_path, line_no, raw_line, _ts AS timestamp,
+    log_source, component, host, trace_id, order_id, severity, message FROM parsed"""
+FILL_TIMESTAMPS_SQL = LOGS_SQL + "SELECT * FROM filled"
+EXTRACT_LOG_FIELDS_SQL = LOGS_SQL + """SELECT source_path, line_no, log_source, component, host, trace_id, order_id
+    FROM parsed WHERE _matched"""
+PARSE_TIMESTAMPS_SQL = LOGS_SQL + "SELECT source_path, line_no, _token AS time_token, _ts AS timestamp FROM parsed WHERE _matched"
+NORMALIZE_SEVERITY_SQL = LOGS_SQL + """SELECT _level AS raw_level,
+    CASE WHEN _level IN ('DEBUG', 'INFO', 'WARN', 'ERROR', 'CRITICAL') THEN _level WHEN _level = 'WARNING' THEN 'WARN'
+         WHEN _level = 'FATAL' THEN 'CRITICAL' WHEN _level = 'ERR' THEN 'ERROR' ELSE 'UNKNOWN' END AS severity,
+    count(*) AS lines FROM split WHERE _matched GROUP BY _level"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope import config
 from logscope.functions import columns as C
+from logscope.operators.parsing import LOGS_SQL
 
 EVENT_COLUMNS = [
     "source_path",
@@ -102,3 +103,41 @@ def signature_daily_counts(logs: DataFrame) -> DataFrame:
         .groupBy("signature", F.to_date("timestamp").alias("day"))
         .agg(F.count(F.lit(1)).alias("failures"))
     )
+
+
+# Reference SQL (DuckDB) for the failure queries; see parsing.LOGS_SQL.
+SIGNATURE_SQL_EXPR = (
+    "left(trim(regexp_replace(regexp_replace(regexp_replace(message, "
+    "'\\b[0-9a-fA-F]{8}-[0-9a-fA-F-]{27,}\\b', '<uuid>', 'g'), '\\b\\d+\\b', '<n>', 'g'), "
+    "'[\\t\\n\\x{0b}\\f\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+', ' ', 'g'), "
+    "' '), 200)"
+)
+_SQL_SIGNATURES = f"""
+, signed AS (SELECT *, {SIGNATURE_SQL_EXPR} AS signature FROM critical)
+, groups AS (
+    SELECT signature, count(*) AS count,
+           list_sort(list_distinct(list(source_file))) AS sources,
+           list_sort(list_distinct(list(component))) AS components,
+           min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+           first(message ORDER BY timestamp IS NULL, timestamp, source_rank, source_path, line_no) AS example
+    FROM signed GROUP BY signature
+)
+"""
+
+
+CRITICAL_EVENTS_SQL = LOGS_SQL + (
+    "SELECT source_path, line_no, timestamp, source_file, component, severity, message FROM critical"
+)
+MESSAGE_SIGNATURE_SQL = LOGS_SQL + _SQL_SIGNATURES + "SELECT source_path, line_no, message, signature FROM signed"
+ERROR_SIGNATURES_SQL = LOGS_SQL + _SQL_SIGNATURES + "SELECT * FROM groups"
+TOP_ERROR_SIGNATURES_SQL = LOGS_SQL + _SQL_SIGNATURES + """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, signature) AS INTEGER) AS rank, *
+FROM groups ORDER BY count DESC, signature LIMIT 15"""
+FAILURES_BY_COMPONENT_SQL = LOGS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, component) AS INTEGER) AS rank, component, count(*) AS failures
+FROM critical GROUP BY component ORDER BY failures DESC, component LIMIT 10"""
+REPEATED_FAILURES_SQL = LOGS_SQL + _SQL_SIGNATURES + """
+SELECT component, signature, count(*) AS failures FROM signed GROUP BY component, signature HAVING count(*) >= 2"""
+SIGNATURE_DAILY_COUNTS_SQL = LOGS_SQL + _SQL_SIGNATURES + """
+SELECT signature, CAST(timestamp AS DATE) AS day, count(*) AS failures FROM signed
+WHERE timestamp IS NOT NULL GROUP BY signature, day"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logscope import config
 from logscope.functions.columns import TERM_PATTERN
-from logscope.operators.incidents import compact_document
+from logscope.operators.incidents import COMPACT_DOCUMENT_SQL_EXPR, compact_document
 from logscope.operators.nearest import blocked_top_k
 
 
@@ -122,3 +122,16 @@ def similar_incidents_tfidf(
     qv = query_vectors(queries, key_cols, text_col, vocabulary(index), stop_words)
     dv = document_vectors(incidents, index)
     return blocked_top_k(qv, dv, key_cols, k, kind="sparse", vector_cols=("terms", "weights"))
+
+
+# Reference SQL (DuckDB) over the incidents table.
+TFIDF_INDEX_SQL = f"""
+WITH docs AS (
+    SELECT incident_id, regexp_extract_all(lower({COMPACT_DOCUMENT_SQL_EXPR}), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS terms
+    FROM incidents
+), n AS (SELECT count(*) AS n FROM incidents)
+, tf AS (SELECT incident_id, term, count(*) AS tf FROM (SELECT incident_id, unnest(terms) AS term FROM docs) GROUP BY ALL)
+, df AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
+, raw AS (SELECT tf.incident_id, tf.term, tf.tf * (ln((1 + n.n) / (1 + df.df)) + 1) AS raw,
+                 ln((1 + n.n) / (1 + df.df)) + 1 AS idf FROM tf JOIN df USING (term), n)
+SELECT incident_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY incident_id)) AS weight, idf FROM raw"""

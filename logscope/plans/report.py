@@ -248,3 +248,12 @@ def write_report(result: IncidentAnalysis, logs: DataFrame, out_dir: str) -> Dat
     report_text(result, logs).coalesce(1).write.mode("overwrite").text(text_path)
     counts.append(("report", result.sections.count()))
     return spark.createDataFrame(counts, "output string, rows long")
+
+
+# Reference SQL (DuckDB) for the report's retrieval text.
+RETRIEVAL_QUERY_SQL = signatures.TOP_ERROR_SIGNATURES_SQL.replace(
+    "SELECT CAST(row_number() OVER (ORDER BY count DESC, signature) AS INTEGER) AS rank, *\nFROM groups ORDER BY count DESC, signature LIMIT 15",
+    """, top AS (SELECT row_number() OVER (ORDER BY count DESC, signature) AS rank, example FROM groups
+             ORDER BY count DESC, signature LIMIT 5)
+SELECT CASE WHEN count(*) = 0 THEN 'system failure' ELSE string_agg(example, ' ' ORDER BY rank) END AS query FROM top""",
+)
