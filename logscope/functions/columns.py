@@ -114,6 +114,22 @@ def field_value(tokens: Column, key: str, default: str) -> Column:
     return F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit(default))
 
 
+def spaced_tokens(tokens: Column) -> Column:
+    """The key=value tokens with single spaces, a leading and a trailing one."""
+    return F.concat(F.lit(" "), F.regexp_replace(tokens, r"(?U)\s+", " "))
+
+
+def token_value(spaced: Column, key: str, default: str) -> Column:
+    """The value of the last ``key=`` token of :func:`spaced_tokens`, else ``default``.
+
+    Plain string search: the text after the last `` key=`` up to the next
+    space. Values hold no white space, so that is the whole value.
+    """
+    marker = " " + key + "="
+    value = F.substring_index(F.substring_index(spaced, marker, -1), " ", 1)
+    return F.when(spaced.contains(marker), value).otherwise(F.lit(default))
+
+
 def event_order(prefix: str = "") -> Column:
     """Sort key of log events: timed rows first, then time, rank, path, line."""
     ts = F.col(prefix + "timestamp")

@@ -36,9 +36,9 @@ LOG_COLUMNS = RAW_COLUMNS + [
 # the lookahead makes the last token give up the message when a line ends in
 # tokens, as a backtracking matcher would.
 _TOKENS = r"(?:[A-Za-z_]\w*=\S+\s+(?=.))++"
-_TIME_TOKEN_PATTERN = r"(?Ud)^(\S+)\s+\[[A-Z]+\]\s+" + _TOKENS
 _LEVEL_PATTERN = r"(?Ud)^\S+\s+\[([A-Z]+)\]\s+" + _TOKENS
-_FIELDS_PATTERN = r"(?Ud)^\S+\s+\[[A-Z]+\]\s+(" + _TOKENS + ")"
+_HEAD_GROUP = r"(?U)^(\S+\s+\[[A-Z]+\]\s+)"
+_TOKEN_PATTERN = r"(?U)^(\S+)"
 # The message: the rest after a matched prefix, or the whole line otherwise.
 _MESSAGE_PATTERN = r"(?Ud)^(?:\S+\s+\[[A-Z]+\]\s+" + _TOKENS + r")?(.*)$"
 
@@ -59,19 +59,38 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(~C.is_blank(C.without_trailing_cr(F.col("raw_line"))))
 
 
+def _pieces(raw):
+    """Level (empty when unmatched), time token, key=value tokens and rest.
+
+    Only two patterns run over the whole line: the level pattern, which also
+    decides whether the line matches, and the message pattern. The time
+    token and the key=value tokens are cut from the line with a short
+    anchored match and the lengths of those results.
+    """
+    level = F.regexp_extract(raw, _LEVEL_PATTERN, 1)
+    rest = F.regexp_extract(raw, _MESSAGE_PATTERN, 1)
+    head = F.regexp_extract(raw, _HEAD_GROUP, 1)
+    token = F.when(level != F.lit(""), F.regexp_extract(raw, _TOKEN_PATTERN, 1)).otherwise(F.lit(""))
+    tokens = F.when(
+        level != F.lit(""),
+        F.substring(raw, F.char_length(head) + 1, F.char_length(raw) - F.char_length(head) - F.char_length(rest)),
+    ).otherwise(F.lit(""))
+    return level, token, tokens, rest
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the pieces of the line pattern; ``_raw_level`` is empty when unmatched.
 
     Adds ``_matched``, ``_time_token``, ``_raw_level`` and ``_tokens`` next
     to the input columns; one trailing carriage return is removed first.
     """
-    raw = F.col("raw_line")
+    lines = lines.withColumn("raw_line", C.without_trailing_cr(F.col("raw_line")))
+    level, token, tokens, _ = _pieces(F.col("raw_line"))
     return (
-        lines.withColumn("raw_line", C.without_trailing_cr(raw))
-        .withColumn("_raw_level", F.regexp_extract(raw, _LEVEL_PATTERN, 1))
+        lines.withColumn("_raw_level", level)
         .withColumn("_matched", F.col("_raw_level") != F.lit(""))
-        .withColumn("_time_token", F.regexp_extract(raw, _TIME_TOKEN_PATTERN, 1))
-        .withColumn("_tokens", F.regexp_extract(raw, _FIELDS_PATTERN, 1))
+        .withColumn("_time_token", token)
+        .withColumn("_tokens", tokens)
     )
 
 
@@ -80,7 +99,9 @@ def line_times(lines: DataFrame) -> DataFrame:
 
     The cheap part of :func:`parse_log_lines`, used where only times matter.
     """
-    token = F.regexp_extract(C.without_trailing_cr(F.col("raw_line")), _TIME_TOKEN_PATTERN, 1)
+    raw = C.without_trailing_cr(F.col("raw_line"))
+    level = F.regexp_extract(raw, _LEVEL_PATTERN, 1)
+    token = F.when(level != F.lit(""), F.regexp_extract(raw, _TOKEN_PATTERN, 1))
     return lines.withColumn("timestamp", C.parse_time_token(token)).drop("raw_line")
 
 
@@ -94,9 +115,9 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     trailing carriage return is removed first.
     """
     lines = lines.withColumn("raw_line", C.without_trailing_cr(F.col("raw_line")))
-    raw = F.col("raw_line")
+    level, token, tokens, rest = _pieces(F.col("raw_line"))
+    fields = C.spaced_tokens(tokens)
     extra = [c for c in lines.columns if c not in RAW_COLUMNS]
-    tokens = F.regexp_extract(raw, _FIELDS_PATTERN, 1)
     return lines.select(
         "source_file",
         "source_rank",
@@ -104,14 +125,14 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "raw_line",
         *extra,
-        C.parse_time_token(F.regexp_extract(raw, _TIME_TOKEN_PATTERN, 1)).alias("timestamp"),
-        C.field_value(tokens, "source", "unknown").alias("log_source"),
-        C.field_value(tokens, "service", "unknown").alias("component"),
-        C.field_value(tokens, "host", "unknown").alias("host"),
-        C.field_value(tokens, "traceId", "").alias("trace_id"),
-        C.field_value(tokens, "orderId", "").alias("order_id"),
-        C.severity_of_level(F.regexp_extract(raw, _LEVEL_PATTERN, 1)).alias("severity"),
-        C.strip(F.regexp_extract(raw, _MESSAGE_PATTERN, 1)).alias("message"),
+        C.parse_time_token(token).alias("timestamp"),
+        C.token_value(fields, "source", "unknown").alias("log_source"),
+        C.token_value(fields, "service", "unknown").alias("component"),
+        C.token_value(fields, "host", "unknown").alias("host"),
+        C.token_value(fields, "traceId", "").alias("trace_id"),
+        C.token_value(fields, "orderId", "").alias("order_id"),
+        C.severity_of_level(level).alias("severity"),
+        C.strip(rest).alias("message"),
     )
 
 
@@ -122,15 +143,15 @@ def matched_lines(lines: DataFrame) -> DataFrame:
 
 def extract_log_fields(lines: DataFrame) -> DataFrame:
     """The five named fields of each matched line, in any token order."""
-    tokens = F.col("_tokens")
+    fields = C.spaced_tokens(F.col("_tokens"))
     return matched_lines(lines).select(
         "source_path",
         "line_no",
-        C.field_value(tokens, "source", "unknown").alias("log_source"),
-        C.field_value(tokens, "service", "unknown").alias("component"),
-        C.field_value(tokens, "host", "unknown").alias("host"),
-        C.field_value(tokens, "traceId", "").alias("trace_id"),
-        C.field_value(tokens, "orderId", "").alias("order_id"),
+        C.token_value(fields, "source", "unknown").alias("log_source"),
+        C.token_value(fields, "service", "unknown").alias("component"),
+        C.token_value(fields, "host", "unknown").alias("host"),
+        C.token_value(fields, "traceId", "").alias("trace_id"),
+        C.token_value(fields, "orderId", "").alias("order_id"),
     )
 
 
