@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,22 @@ from logscope.sources.archives import scan_log_archives
 from logscope.sources.log_lines import scan_log_files
 
 
+def parse_partitions(raw_lines: DataFrame, bytes_per_task: int = 32 << 20) -> int:
+    """Tasks for the parse: about one per 32 MiB of estimated input.
+
+    At least the default parallelism and at most
+    ``spark.sql.shuffle.partitions``, which a large cluster raises.
+    """
+    spark = raw_lines.sparkSession
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = spark.sparkContext.defaultParallelism
+    try:
+        size = int(str(raw_lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except (Py4JError, ValueError):
+        return ceiling
+    return max(1, min(ceiling, max(floor, -(-size // bytes_per_task))))
+
+
 def ingest_raw_lines(
     raw_lines: DataFrame,
     cap: int | None = config.MAX_LINES_PER_FILE,
@@ -25,12 +42,11 @@ def ingest_raw_lines(
     The raw lines are shuffled once by (file, line bucket), the distribution
     the time fill needs, and parsed after that shuffle: raw lines are smaller
     than parsed rows, and the regular-expression work then runs in
-    ``partitions`` tasks (default ``spark.sql.shuffle.partitions``) however
-    few splits the input has. Per-bucket time bounds come from a light parse
+    ``partitions`` tasks (default: :func:`parse_partitions`) however few
+    splits the input has. Per-bucket time bounds come from a light parse
     of the same shuffled lines.
     """
-    spark = raw_lines.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or parse_partitions(raw_lines)
     capped = cap_lines_per_source(raw_lines, cap)
     shuffled = (
         drop_blank_lines(capped)

@@ -29,3 +29,16 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (a commit flag)."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Size and modification time of every file under a path (changes on rewrite)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ()
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))

@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope import config
-from logscope.plans.ingest import ingest_log_files
-from logscope.session import ensure_utc, ship_package
+from logscope.operators.parsing import LOG_COLUMNS
+from logscope.plans.ingest import ingest_log_files, write_logs
+from logscope.session import ensure_utc, new_output_dir, ship_package
+from logscope.sources import storage
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,6 +32,22 @@ def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+_WRITTEN_LOGS: dict[tuple, str] = {}
+
+
 def logs(spark: SparkSession, tables_dir: str, cap: int | None = config.MAX_LINES_PER_FILE) -> DataFrame:
-    """The unified, time-filled ``logs`` table of a data folder's log lines."""
-    return ingest_log_files(log_lines(spark, tables_dir), cap=cap, check_empty=False)
+    """The unified, time-filled ``logs`` table of a data folder's log lines.
+
+    The lines are ingested once per session and data folder and written to
+    the shared folder (partitioned by day); later calls read that table, so
+    every query reads parsed rows instead of parsing again. A rewrite of the
+    input (other file sizes or times) is ingested afresh.
+    """
+    source = os.path.join(tables_dir, "log_lines.parquet")
+    key = (id(spark.sparkContext), os.path.abspath(tables_dir), cap, storage.fingerprint(spark, source))
+    path = _WRITTEN_LOGS.get(key)
+    if path is None or not storage.exists(spark, path):
+        path = new_output_dir(spark, "logs")
+        write_logs(ingest_log_files(log_lines(spark, tables_dir), cap=cap, check_empty=False), path)
+        _WRITTEN_LOGS[key] = path
+    return spark.read.parquet(path).select(*LOG_COLUMNS)

@@ -30,10 +30,13 @@ def test_log_jobs_stay_in_the_jvm(spark, sf001, name):
         assert node not in plan, node
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
-    plan = _plan(jobs.top_error_signatures(spark, sf001))
-    assert "PushedFilters: [IsNotNull(line_no), In(source_file" in plan
-    assert "received_at" not in plan
+def test_scans_prune_columns_and_push_filters(spark, sf001):
+    ingest = _plan(jobs.fill_timestamps(spark, sf001))
+    assert "ReadSchema: struct<source_path:string,source_file:string,line_no:bigint,raw_line:string>" in ingest
+    assert "received_at" not in ingest
+    failures = _plan(jobs.top_error_signatures(spark, sf001))
+    assert "In(severity, [CRITICAL,ERROR])" in failures
+    assert "raw_line" not in failures
 
 
 def test_ingest_shuffles_raw_lines_once_by_file_and_bucket(spark, sf001):
