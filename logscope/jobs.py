@@ -117,6 +117,12 @@ def ingest_log_archives(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def ingest_logs(spark: SparkSession, d: str) -> DataFrame:
+    """Write one logs table from the collected lines and the archives together."""
+    logs = ingest.ingest_logs(tables.log_lines(spark, d), tables.read_table(spark, d, "log_archives"))
+    return _written_logs(logs, "logs-all-sources")
+
+
 def parse_quality_by_file(spark: SparkSession, d: str) -> DataFrame:
     """Blank, unparsed, unknown-level, untimed and unfilled lines per file."""
     return overview.parse_quality_by_file(_scanned(spark, d))
@@ -160,6 +166,11 @@ def signature_daily_counts(spark: SparkSession, d: str) -> DataFrame:
     return signatures.signature_daily_counts(tables.logs(spark, d))
 
 
+def signature_source_onsets(spark: SparkSession, d: str) -> DataFrame:
+    """Where each failure signature started: first time per source file."""
+    return signatures.signature_source_onsets(tables.logs(spark, d))
+
+
 def errors_matching(spark: SparkSession, d: str) -> DataFrame:
     """Failure events mentioning 'kiln temperature probe'."""
     return matching.errors_matching(tables.logs(spark, d))

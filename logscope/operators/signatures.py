@@ -105,6 +105,25 @@ def signature_daily_counts(logs: DataFrame) -> DataFrame:
     )
 
 
+def signature_source_onsets(logs: DataFrame) -> DataFrame:
+    """Per signature and source file: first failure time, failures, onset order.
+
+    ``onset_rank`` 1 is the source where the signature appeared first (ties
+    to the smaller file name), showing where a failure started before it
+    spread. Untimed events count but never set the onset. The ranking
+    window sees one row per signature and source, not events.
+    """
+    per_source = (
+        with_signature(critical_rows(logs))
+        .groupBy("signature", "source_file")
+        .agg(F.min("timestamp").alias("first_failure"), F.count(F.lit(1)).alias("failures"))
+    )
+    order = Window.partitionBy("signature").orderBy(
+        F.col("first_failure").asc_nulls_last(), F.col("source_file").asc()
+    )
+    return per_source.withColumn("onset_rank", F.row_number().over(order).cast("int"))
+
+
 # Reference SQL (DuckDB) for the failure queries; see parsing.LOGS_SQL.
 SIGNATURE_SQL_EXPR = (
     "left(trim(regexp_replace(regexp_replace(regexp_replace(message, "
@@ -141,3 +160,10 @@ SELECT component, signature, count(*) AS failures FROM signed GROUP BY component
 SIGNATURE_DAILY_COUNTS_SQL = LOGS_SQL + _SQL_SIGNATURES + """
 SELECT signature, CAST(timestamp AS DATE) AS day, count(*) AS failures FROM signed
 WHERE timestamp IS NOT NULL GROUP BY signature, day"""
+SIGNATURE_SOURCE_ONSETS_SQL = LOGS_SQL + _SQL_SIGNATURES + """
+, per_source AS (
+    SELECT signature, source_file, min(timestamp) AS first_failure, count(*) AS failures
+    FROM signed GROUP BY signature, source_file
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY signature ORDER BY first_failure NULLS LAST, source_file) AS INTEGER) AS onset_rank
+FROM per_source"""

@@ -27,6 +27,7 @@ ORACLE_SQL: dict[str, str] = {
     "failures_by_component": signatures.FAILURES_BY_COMPONENT_SQL,
     "repeated_failures": signatures.REPEATED_FAILURES_SQL,
     "signature_daily_counts": signatures.SIGNATURE_DAILY_COUNTS_SQL,
+    "signature_source_onsets": signatures.SIGNATURE_SOURCE_ONSETS_SQL,
     "errors_matching": matching.ERRORS_MATCHING_SQL,
     "count_errors_matching": matching.COUNT_ERRORS_MATCHING_SQL,
     "affected_after_first": matching.AFFECTED_AFTER_FIRST_SQL,

@@ -12,7 +12,7 @@ from logscope import config
 from logscope.operators.filling import DEFAULT_BUCKET_LINES, bucket_bounds, bucket_of, fill_timestamps
 from logscope.operators.parsing import cap_lines_per_source, drop_blank_lines, line_times, parse_log_lines
 from logscope.sources.archives import scan_log_archives
-from logscope.sources.log_lines import scan_log_files
+from logscope.sources.log_lines import scan_log_files, union_log_sources
 
 
 def parse_partitions(raw_lines: DataFrame, bytes_per_task: int = 32 << 20) -> int:
@@ -82,6 +82,25 @@ def ingest_log_archives(
     return ingest_raw_lines(scan_log_archives(archives, names), cap=cap, bucket_lines=bucket_lines)
 
 
+def ingest_logs(
+    log_lines: DataFrame | None = None,
+    archives: DataFrame | None = None,
+    names: Sequence[str] = config.LOG_FILES,
+    cap: int | None = config.MAX_LINES_PER_FILE,
+) -> DataFrame:
+    """The ``logs`` table from loose-file lines and archives together.
+
+    Both sources are scanned, concatenated with duplicates kept, and ingested
+    as one table; the job fails when neither holds a line.
+    """
+    sources = []
+    if log_lines is not None:
+        sources.append(scan_log_files(log_lines, names))
+    if archives is not None:
+        sources.append(scan_log_archives(archives, names))
+    return ingest_raw_lines(union_log_sources(*sources), cap=cap)
+
+
 def write_logs(logs: DataFrame, path: str) -> None:
     """Write the logs table as Parquet, partitioned by UTC day for pruning.
 

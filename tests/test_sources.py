@@ -99,3 +99,31 @@ def test_incident_validation(spark):
     for bad in ([("INC-1", "a"), ("INC-1", "b")], [(None, "a")], []):
         with pytest.raises(ValueError):
             incidents.scan_incidents(spark.createDataFrame(bad, schema))
+
+
+def test_ingest_logs_from_both_sources(spark):
+    from logscope.plans import ingest
+
+    # Made-up log lines: one loose file and one archive holding the same file.
+    text = b"2026-08-01T09:00:00Z [ERROR] service=a boom\n\nplain\n"
+    loose = spark.createDataFrame(
+        [("/f/application.log", "application.log", 0, 1, "2026-08-01T09:00:00Z [ERROR] service=a boom"),
+         ("/f/application.log", "application.log", 0, 2, ""), ("/f/application.log", "application.log", 0, 3, "plain")],
+        "source_path string, source_file string, source_rank int, line_no long, raw_line string",
+    )
+    archive = _archives(spark, [("/z.zip", _zip([("application.log", text)]))])
+    logs = ingest.ingest_logs(loose, archive).collect()
+    assert len(logs) == 4
+    assert {r.source_path for r in logs} == {"/f/application.log", "/z.zip!application.log"}
+    assert all(r.timestamp is not None for r in logs)
+
+
+def test_incidents_from_json(spark):
+    folder = tempfile.mkdtemp(prefix="logscope-inc-")
+    # Made-up incident records: an array and a single object.
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('[{"incident_id": "INC-1", "title": "Disk", "tags": ["x"]}, {"incident_id": "INC-2"}]')
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('{"incident_id": "INC-3", "resolution_steps": ["a", "b"]}')
+    rows = incidents.scan_incidents(incidents.read_incidents_json(spark, folder)).collect()
+    assert sorted(r.incident_id for r in rows) == ["INC-1", "INC-2", "INC-3"]
