@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logscope.functions import columns as C
-from logscope.operators.filling import fill_timestamps
-from logscope.operators.parsing import LOGS_SQL, parse_log_lines, split_lines
+from logscope.operators.parsing import LOGS_SQL, split_lines
 
 
 def _rows():
@@ -60,41 +59,38 @@ def hourly_failures_by_source(logs: DataFrame) -> DataFrame:
     )
 
 
-def parse_quality_by_file(scanned: DataFrame, bucket_lines: int | None = None) -> DataFrame:
+def parse_quality_by_file(scanned: DataFrame) -> DataFrame:
     """Per file: lines, blank, unparsed, unknown-level, untimed and unfilled lines.
 
-    ``scanned`` holds the numbered lines of the configured files.
+    ``scanned`` holds the numbered lines of the configured files. The time
+    fill copies a neighbour's time within a file, so after it a line stays
+    untimed exactly when its file has no valid time at all; that follows
+    from the same single aggregation, without running the fill.
     """
     raw = C.without_trailing_cr(F.col("raw_line"))
     flags = split_lines(scanned.withColumn("raw_line", raw)).withColumn("_blank", C.is_blank(F.col("raw_line")))
     parsed_ok = ~F.col("_blank")
     level = C.severity_of_level(F.col("_raw_level"))
+    timed = F.col("_matched") & C.parse_time_token(F.col("_time_token")).isNotNull()
     per_file = flags.groupBy("source_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("_blank")).cast("long").alias("blank_lines"),
         F.count_if(parsed_ok & ~F.col("_matched")).cast("long").alias("unparsed_lines"),
-        F.count_if(parsed_ok & (~F.col("_matched") | (level == "UNKNOWN"))).cast("long").alias(
-            "unknown_severity"
-        ),
-        F.count_if(
-            parsed_ok & (~F.col("_matched") | C.parse_time_token(F.col("_time_token")).isNull())
-        )
-        .cast("long")
-        .alias("untimed_lines"),
-    )
-    parsed = parse_log_lines(scanned.withColumn("raw_line", raw).filter(~C.is_blank(F.col("raw_line"))))
-    filled = fill_timestamps(parsed) if bucket_lines is None else fill_timestamps(parsed, bucket_lines)
-    unfilled = filled.groupBy("source_path").agg(
-        F.count_if(F.col("timestamp").isNull()).cast("long").alias("unfilled_lines")
+        F.count_if(parsed_ok & (level == "UNKNOWN")).cast("long").alias("unknown_severity"),
+        F.count_if(parsed_ok & ~timed).cast("long").alias("untimed_lines"),
+        F.count_if(parsed_ok & timed).alias("_timed"),
     )
-    return per_file.join(unfilled, "source_path", "left").select(
+    return per_file.select(
         "source_path",
         "lines",
         "blank_lines",
         "unparsed_lines",
         "unknown_severity",
         "untimed_lines",
-        F.coalesce("unfilled_lines", F.lit(0)).cast("long").alias("unfilled_lines"),
+        F.when(F.col("_timed") == 0, F.col("lines") - F.col("blank_lines"))
+        .otherwise(F.lit(0))
+        .cast("long")
+        .alias("unfilled_lines"),
     )
 
 

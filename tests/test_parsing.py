@@ -139,3 +139,15 @@ def test_fill_is_independent_of_bucket_size(spark):
 def test_file_without_times_stays_untimed(spark):
     rows = [(1, "plain text"), (2, "more text")]
     assert all(r.timestamp is None for r in ingest_raw_lines(lines_df(spark, rows), cap=None).collect())
+
+
+def test_parse_quality_counts(spark):
+    from logscope.operators.overview import parse_quality_by_file
+
+    timed = lines_df(spark, EDGE_LINES)
+    untimed = lines_df(spark, [(1, "plain"), (2, " "), (3, "not-a-time [INFO] service=a x")], "/logs/plc.log", "plc.log", 2)
+    got = {r.source_path: r for r in parse_quality_by_file(timed.unionByName(untimed)).collect()}
+    a = got["/logs/app/application.log"]
+    assert (a.lines, a.blank_lines, a.unparsed_lines, a.unknown_severity, a.untimed_lines, a.unfilled_lines) == (12, 1, 3, 4, 4, 0)
+    b = got["/logs/plc.log"]
+    assert (b.lines, b.blank_lines, b.unparsed_lines, b.untimed_lines, b.unfilled_lines) == (3, 1, 1, 2, 2)
