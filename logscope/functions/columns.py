@@ -8,21 +8,11 @@ code generation on the executors. The regular expressions use Java syntax:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logscope import config
 
-# A structured log line: time token, bracketed upper-case level, one or more
-# key=value tokens each followed by white space, then a non-empty message.
-# The token run is possessive so very long lines cannot overflow the stack;
-# the lookahead makes the last token give up the message when a line ends in
-# tokens, as a backtracking matcher would.
-LINE_PATTERN = (
-    r"(?Ud)^(\S+)\s+\[([A-Z]+)\]\s+((?:[A-Za-z_]\w*=\S+\s+(?=.))++)(.+)$"
-)
 # UUID-like runs: 8 hex digits, a hyphen, then 27 or more hex digits or hyphens.
 UUID_PATTERN = r"(?U)\b[0-9a-fA-F]{8}-[0-9a-fA-F-]{27,}\b"
 # Whole-word digit runs.
@@ -106,14 +96,6 @@ def message_signature(message: Column, length: int = config.SIGNATURE_LENGTH) ->
     return F.substring(strip(masked), 1, length)
 
 
-def field_value(tokens: Column, key: str, default: str) -> Column:
-    """The last value of ``key=`` among the key=value tokens, else ``default``."""
-    values = F.regexp_extract_all(
-        tokens, F.lit(r"(?U)(?:^|\s)" + key + r"=(\S+)"), F.lit(1)
-    )
-    return F.coalesce(F.try_element_at(values, F.lit(-1)), F.lit(default))
-
-
 def spaced_tokens(tokens: Column) -> Column:
     """The key=value tokens with single spaces, a leading and a trailing one."""
     return F.concat(F.lit(" "), F.regexp_replace(tokens, r"(?U)\s+", " "))
@@ -152,8 +134,3 @@ def event_sort_columns(descending: bool = False) -> list[Column]:
         F.col("line_no"),
     ]
     return [c.desc() for c in cols] if descending else [c.asc() for c in cols]
-
-
-def join_lines(texts: Sequence[Column], sep: str = "\n") -> Column:
-    """Concatenate text columns with a separator, nulls skipped."""
-    return F.concat_ws(sep, *texts)

@@ -127,3 +127,17 @@ def test_incidents_from_json(spark):
         f.write('{"incident_id": "INC-3", "resolution_steps": ["a", "b"]}')
     rows = incidents.scan_incidents(incidents.read_incidents_json(spark, folder)).collect()
     assert sorted(r.incident_id for r in rows) == ["INC-1", "INC-2", "INC-3"]
+
+
+def test_zip_files_from_a_folder(spark):
+    folder = tempfile.mkdtemp(prefix="logscope-zips-")
+    with open(os.path.join(folder, "a.zip"), "wb") as f:
+        f.write(_zip([("x/plc.log", b"p1\np2\n")]))
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("not an archive")
+    found = archives.read_zip_files(spark, folder)
+    rows = archives.scan_log_archives(found).collect()
+    assert [(r.source_file, r.line_no, r.raw_line) for r in sorted(rows, key=lambda r: r.line_no)] == [
+        ("plc.log", 1, "p1"), ("plc.log", 2, "p2")
+    ]
+    assert rows[0].source_path.endswith("a.zip!x/plc.log")
