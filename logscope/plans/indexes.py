@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +13,6 @@ from logscope.operators.tfidf import tfidf_index
 from logscope.sources import storage
 from logscope.sources.incidents import validate_incidents
 
-_COMMITTED = "_COMMITTED"
-
 
 def incident_index_rows(incidents: DataFrame, vectors: DataFrame) -> DataFrame:
     """Labelled document, metadata and vector of every incident with a vector."""
@@ -31,24 +27,36 @@ def incident_index_rows(incidents: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def build_incident_index(
-    incidents: DataFrame, vectors: DataFrame, path: str, force: bool = False
+    incidents: DataFrame, vectors: DataFrame, root: str, force: bool = False
 ) -> tuple[DataFrame, int]:
     """Validate incidents, then write the dense index unless one exists.
 
     Validation (rows present, ids non-null and unique) runs before anything
     is written. An existing non-empty index is left untouched unless
-    ``force`` is set, in which case it is replaced whole. Returns the index
-    table and its row count.
+    ``force`` is set, in which case a new version replaces it whole for
+    readers (:func:`read_incident_index`); earlier versions are not deleted.
+    Returns the index table and its row count.
     """
     spark = incidents.sparkSession
     validate_incidents(incidents)
-    present = storage.exists(spark, path) and not spark.read.parquet(path).isEmpty()
+    current = storage.latest_version(spark, root)
+    present = current is not None and not spark.read.parquet(f"{current}/index").isEmpty()
     if force or not present:
-        incident_index_rows(incidents, vectors).write.mode("overwrite").parquet(path)
-    index = spark.read.parquet(path)
+        version = storage.new_version(root)
+        incident_index_rows(incidents, vectors).write.mode("errorifexists").parquet(f"{version}/index")
+        storage.commit(spark, version)
+    index = read_incident_index(spark, root)
     return index, index.count()
 
 
+def read_incident_index(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed dense index under ``root``."""
+    version = storage.latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed incident index under {root}")
+    return spark.read.parquet(f"{version}/index")
+
+
 def build_tfidf_index(
     incidents: DataFrame, root: str, stop_words: Sequence[str] = ()
 ) -> tuple[DataFrame, str]:
@@ -60,8 +68,7 @@ def build_tfidf_index(
     Returns the postings joined with idf, read back, and the version path.
     """
     spark = incidents.sparkSession
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = os.path.join(root, f"v{stamp}-{uuid.uuid4().hex[:8]}")
+    version = storage.new_version(root)
     index = tfidf_index(incidents, stop_words)
     postings_path = os.path.join(version, "postings")
     index.write.mode("errorifexists").parquet(postings_path)
@@ -69,17 +76,16 @@ def build_tfidf_index(
     postings.groupBy("term").agg(F.first("idf").alias("idf")).write.mode("errorifexists").parquet(
         os.path.join(version, "vocabulary")
     )
-    storage.write_marker(spark, os.path.join(version, _COMMITTED))
+    storage.commit(spark, version)
     return read_tfidf_index(spark, root), version
 
 
 def latest_tfidf_version(spark: SparkSession, root: str) -> str:
     """The newest committed index version under ``root``."""
-    for name in reversed(storage.list_dirs(spark, root)):
-        candidate = os.path.join(root, name)
-        if storage.exists(spark, os.path.join(candidate, _COMMITTED)):
-            return candidate
-    raise FileNotFoundError(f"no committed TF-IDF index under {root}")
+    version = storage.latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed TF-IDF index under {root}")
+    return version
 
 
 def read_tfidf_index(spark: SparkSession, root: str) -> DataFrame:

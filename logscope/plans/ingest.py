@@ -102,13 +102,14 @@ def ingest_logs(
 
 
 def write_logs(logs: DataFrame, path: str) -> None:
-    """Write the logs table as Parquet, partitioned by UTC day for pruning.
+    """Write the logs table as Parquet to a new path, partitioned by UTC day.
 
-    Rows without a time go to the null-day partition.
+    Rows without a time go to the null-day partition. An existing path is
+    an error, never overwritten.
     """
     (
         logs.withColumn("day", F.to_date("timestamp"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("day")
         .parquet(path)
     )

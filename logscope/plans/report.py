@@ -19,6 +19,7 @@ from logscope import config
 from logscope.operators import correlation, evidence, incidents as inc, replies, signatures, tfidf
 from logscope.operators.inference import OfflineModel, TextModel, generate_replies, materialize
 from logscope.operators.prompts import SYSTEM_PROMPT, analysis_prompt
+from logscope.sources import storage
 
 ORIGIN_MODEL = "LLM REASONING"
 ORIGIN_EVIDENCE = "CURRENT EVIDENCE"
@@ -227,11 +228,15 @@ def report_text(result: IncidentAnalysis, logs: DataFrame) -> DataFrame:
 
 
 def write_report(result: IncidentAnalysis, logs: DataFrame, out_dir: str) -> DataFrame:
-    """Write every result table and the report text, replacing earlier output.
+    """Write every result table and the report text as a new run of ``out_dir``.
 
-    Returns one row per output with the number of rows written.
+    Each run is a version folder committed after all outputs are written;
+    :func:`read_report_output` returns the newest run's outputs, so a new run
+    replaces earlier ones for readers while nothing is deleted. Returns one
+    row per output with the number of rows written.
     """
     spark = logs.sparkSession
+    run = storage.new_version(out_dir)
     tables = {
         "signatures": result.signatures,
         "windows": result.windows,
@@ -241,15 +246,24 @@ def write_report(result: IncidentAnalysis, logs: DataFrame, out_dir: str) -> Dat
     }
     counts = []
     for name, df in tables.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
+        path = os.path.join(run, name)
+        df.write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
-    text_path = os.path.join(out_dir, "report")
-    report_text(result, logs).coalesce(1).write.mode("overwrite").text(text_path)
+    report_text(result, logs).coalesce(1).write.mode("errorifexists").text(os.path.join(run, "report"))
     counts.append(("report", result.sections.count()))
+    storage.commit(spark, run)
     return spark.createDataFrame(counts, "output string, rows long")
 
 
+def read_report_output(spark, out_dir: str, name: str) -> DataFrame:
+    """One output (``signatures``, ``windows``, ..., ``report``) of the newest run."""
+    run = storage.latest_version(spark, out_dir)
+    if run is None:
+        raise FileNotFoundError(f"no committed report under {out_dir}")
+    path = os.path.join(run, name)
+    return spark.read.text(path) if name == "report" else spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB) for the report's retrieval text.
 RETRIEVAL_QUERY_SQL = signatures.TOP_ERROR_SIGNATURES_SQL.replace(
     "SELECT CAST(row_number() OVER (ORDER BY count DESC, signature) AS INTEGER) AS rank, *\nFROM groups ORDER BY count DESC, signature LIMIT 15",

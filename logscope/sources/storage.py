@@ -42,3 +42,51 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
         status = files.next()
         out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return tuple(sorted(out))
+
+
+COMMITTED = "_COMMITTED"
+
+
+def new_version(root: str) -> str:
+    """A new, time-ordered version folder name under ``root`` (not created)."""
+    import datetime as dt
+    import uuid
+
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def commit(spark: SparkSession, version: str) -> None:
+    """Mark a fully written version folder as visible to readers."""
+    write_marker(spark, f"{version}/{COMMITTED}")
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version folder under ``root``, if any."""
+    for name in reversed(list_dirs(spark, root)):
+        candidate = f"{root.rstrip('/')}/{name}"
+        if exists(spark, f"{candidate}/{COMMITTED}"):
+            return candidate
+    return None
+
+
+def publish(spark: SparkSession, df, final: str, staging_root: str) -> bool:
+    """Write ``df`` as Parquet to ``final`` atomically; False if it already exists.
+
+    The data goes to a fresh staging folder that is renamed into place, so a
+    reader sees all of it or nothing, and a replayed write is skipped.
+    """
+    import uuid
+
+    fs, target = _fs(spark, final)
+    if fs.exists(target):
+        return False
+    staging_name = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging_name)
+    _, staging = _fs(spark, staging_name)
+    if not fs.rename(staging, target):
+        fs.delete(staging, True)
+        if not fs.exists(target):
+            raise RuntimeError(f"could not publish {final}")
+        return False
+    return True

@@ -97,7 +97,7 @@ def test_report_keeps_evidence(spark, small_logs, small_incidents, model, origin
     out = tempfile.mkdtemp(prefix="logscope-report-")
     written = {r.output: r.rows for r in report.write_report(result, small_logs, out).collect()}
     assert written["report"] == 9 and written["analysis"] == 1 and written["hits"] == 2
-    text = open([os.path.join(out, "report", f) for f in os.listdir(os.path.join(out, "report")) if f.startswith("part-")][0]).read()
+    text = "\n".join(r.value for r in report.read_report_output(spark, out, "report").collect())
     assert "Generated: 2026-08-02 00:00:00 UTC" in text and "## Timeline [CURRENT EVIDENCE]" in text
 
 

@@ -76,7 +76,7 @@ def test_index_builds(spark):
     _, count3 = indexes.build_incident_index(
         _incidents(spark, ["x"]), vectors, os.path.join(root, "dense"), force=True
     )
-    assert count3 == 1
+    assert count3 == 1 and indexes.read_incident_index(spark, os.path.join(root, "dense")).first().document.startswith("Incident INC-1: x")
     postings, version = indexes.build_tfidf_index(docs, os.path.join(root, "tfidf"))
     assert postings.count() == 4
     _, version2 = indexes.build_tfidf_index(_incidents(spark, ["one"]), os.path.join(root, "tfidf"))
