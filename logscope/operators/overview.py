@@ -94,23 +94,32 @@ def parse_quality_by_file(scanned: DataFrame) -> DataFrame:
     )
 
 
-def log_timeline(logs: DataFrame, ranges: int = 64) -> DataFrame:
+def log_timeline(logs: DataFrame, ranges: int = 64, bucket_lines: int = 65_536) -> DataFrame:
     """Every log row with its 1-based position in event order.
 
-    A global numbering needs every row's count of predecessors. Rows are cut
-    into time ranges at approximate quantiles (untimed rows form the last
-    range); counts per range give offsets, and a window numbers rows within
-    each range, so no single task sees the whole table.
+    A global numbering needs every row's count of predecessors. Timed rows
+    are cut into time ranges at approximate quantiles; untimed rows, which
+    sort last by source rank, path and line, are cut by (rank, path, line
+    bucket). Counts per range give offsets over the small table of ranges,
+    and a window numbers rows within each range, so no task sees more than
+    one range.
     """
     columns = ["timestamp", "source_file", "source_path", "line_no", "component", "severity", "message"]
     micros = F.unix_micros("timestamp")
     timed = logs.filter(F.col("timestamp").isNotNull()).select(micros.cast("double").alias("_us"))
     cuts = sorted(set(timed.approxQuantile("_us", [i / ranges for i in range(1, ranges)], 0.001)))
-    bucket = F.lit(len(cuts))
+    slot = F.lit(len(cuts))
     for position, cut in reversed(list(enumerate(cuts))):
-        bucket = F.when(micros < F.lit(int(cut)), F.lit(position)).otherwise(bucket)
-    bucket = F.when(F.col("timestamp").isNull(), F.lit(len(cuts) + 1)).otherwise(bucket)
-    tagged = logs.withColumn("_range", bucket)
+        slot = F.when(micros < F.lit(int(cut)), F.lit(position)).otherwise(slot)
+    untimed = F.col("timestamp").isNull()
+    key = F.struct(
+        untimed.alias("untimed"),
+        F.when(untimed, F.lit(0)).otherwise(slot).alias("slot"),
+        F.when(untimed, F.col("source_rank")).alias("rank"),
+        F.when(untimed, F.col("source_path")).alias("path"),
+        F.when(untimed, F.floor((F.col("line_no") - 1) / bucket_lines)).alias("bucket"),
+    )
+    tagged = logs.withColumn("_range", key)
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range",
@@ -121,7 +130,7 @@ def log_timeline(logs: DataFrame, ranges: int = 64) -> DataFrame:
     )
     in_range = Window.partitionBy("_range").orderBy(*C.event_sort_columns())
     numbered = tagged.withColumn("_pos", F.row_number().over(in_range))
-    return numbered.join(F.broadcast(offsets), "_range").select(
+    return numbered.join(offsets, "_range").select(
         (F.col("_offset") + F.col("_pos")).cast("long").alias("position"), *columns
     )
 

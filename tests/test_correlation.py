@@ -55,3 +55,19 @@ def test_signature_pairs(spark):
     logs = events.withColumn("message", events.source_file)
     pairs = correlation.window_signature_pairs(logs).collect()
     assert [(r.signature_a, r.signature_b, r.windows) for r in pairs] == [("application.log", "plc.log", 1)]
+
+
+def test_timeline_orders_timed_then_untimed(spark):
+    from logscope.operators.overview import log_timeline
+
+    rows = [
+        (at("09:00:05"), "docker.log", "ERROR"), (at("09:00:01"), "plc.log", "INFO"),
+        (None, "plc.log", "INFO"), (None, "application.log", "INFO"), (None, "application.log", "INFO"),
+        (at("09:00:01"), "application.log", "INFO"), (None, "docker.log", "INFO"),
+    ]
+    logs = _events(spark, rows)
+    got = [(r.position, r.source_file, r.line_no) for r in log_timeline(logs, ranges=2, bucket_lines=1).orderBy("position").collect()]
+    assert got == [
+        (1, "application.log", 6), (2, "plc.log", 2), (3, "docker.log", 1),
+        (4, "application.log", 4), (5, "application.log", 5), (6, "docker.log", 7), (7, "plc.log", 3),
+    ]
