@@ -141,3 +141,33 @@ def test_zip_files_from_a_folder(spark):
         ("plc.log", 1, "p1"), ("plc.log", 2, "p2")
     ]
     assert rows[0].source_path.endswith("a.zip!x/plc.log")
+
+
+def _python_archive_lines(path):
+    import re
+
+    import pandas as pd
+
+    names = ["application.log", "docker.log", "plc.log"]
+    out = []
+    for r in pd.read_parquet(path).itertuples():
+        z = zipfile.ZipFile(io.BytesIO(r.content))
+        chosen = {}
+        for info in z.infolist():
+            base = info.filename.rsplit("/", 1)[-1]
+            if not info.filename.endswith("/") and base in names:
+                chosen[base] = info
+        for base, info in chosen.items():
+            text = z.read(info).decode("utf-8", errors="replace")
+            parts = re.split(r"\r\n|\r|\n", text) if text else []
+            if parts and parts[-1] == "":
+                parts = parts[:-1]
+            out += [(base, names.index(base), f"{r.archive_path}!{info.filename}", i, line) for i, line in enumerate(parts, 1)]
+    return sorted(out)
+
+
+def test_archive_table_matches_python_reader(spark, sf001):
+    from logscope import jobs
+
+    got = sorted(tuple(r) for r in jobs.scan_log_archives(spark, sf001).collect())
+    assert got == _python_archive_lines(os.path.join(sf001, "log_archives.parquet"))
