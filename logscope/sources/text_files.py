@@ -12,6 +12,7 @@ holds because the file listing and split settings do not change in between.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Sequence
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from logscope import config
 from logscope.sources.log_lines import rank_of
 
+_LOG = logging.getLogger(__name__)
+
 
 def read_log_text_files(
     spark: SparkSession,
@@ -73,4 +76,6 @@ def _existing_files(spark: SparkSession, folders: Sequence[str], names: Sequence
             path = jvm.org.apache.hadoop.fs.Path(posixpath.join(folder, name))
             if path.getFileSystem(conf).exists(path):
                 found.append(posixpath.join(folder, name))
+            else:
+                _LOG.warning("log file not found, skipped: %s", posixpath.join(folder, name))
     return found
