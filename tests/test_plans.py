@@ -56,3 +56,8 @@ def test_retrieval_scores_in_cells(spark, sf001):
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "FlatMapCoGroupsInPandas" in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_window_samples_limit_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.window_event_samples(spark, sf001))
+    assert plan.count("WindowGroupLimit") >= 2
