@@ -106,8 +106,14 @@ def _written_logs(logs: DataFrame, name: str) -> DataFrame:
 
 
 def ingest_log_files(spark: SparkSession, d: str) -> DataFrame:
-    """Write the logs table from the collected lines and return it."""
-    return _written_logs(ingest.ingest_log_files(tables.log_lines(spark, d)), "logs")
+    """Write the logs table from the collected lines and return it.
+
+    Fails when the configured files have no lines. The written table is the
+    one every other job over this folder reads in the same session.
+    """
+    if _scanned(spark, d).isEmpty():
+        raise RuntimeError("no log lines were found for the configured files")
+    return tables.logs(spark, d)
 
 
 def ingest_log_archives(spark: SparkSession, d: str) -> DataFrame:
