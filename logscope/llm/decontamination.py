@@ -13,16 +13,12 @@ benchmark is; with more windows it only lets more through to the join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import regex
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.text import WordCache, mix, plain_word, prepare, window_hashes, word_hashes
+from logscope.llm.text import prepare, span_hashes, text_bytes, window_hashes, word_spans
 
 WINDOW_WORDS = 8
 MIN_COVERAGE = 0.5     # share of a question's windows that one document must hold
@@ -31,53 +27,49 @@ FILTER_BITS = 24       # the Bloom filter has two to this power bits
 UNITS = frozenset(
     "km m cm mm mi miles meters metres kg g mg lb lbs pounds tons l ml liters litres gallons "
     "s sec seconds min minutes h hours days weeks months years usd eur dollars euros cents "
-    "percent % $ € £ mph kmh kwh kw w v hz c f".split()
+    "percent mph kmh kwh kw w v hz c f".split()
 )
-NUMBER = regex.compile(r"[$€£+-]?\d[\d.,/:]*(\p{L}{0,3}|%)")
-
-# The lowest bits of a word's value say what it is; the others are a hash of the plain word.
-CAPITAL, ENDS_SENTENCE, IS_NUMBER, IS_UNIT = (np.uint64(1 << i) for i in range(4))
-PLACEHOLDERS = {"number": np.uint64(1 << 8), "unit": np.uint64(2 << 8), "name": np.uint64(3 << 8)}
-KINDS = np.uint64(15)
-
-
-def word_value(word: str) -> int:
-    """A hash of the plain word and, in the lowest bits, its kinds."""
-    plain = plain_word(word)
-    kinds = (
-        (word[:1].isupper() and not word.isupper()) * int(CAPITAL)
-        | word.endswith((".", "!", "?", ":")) * int(ENDS_SENTENCE)
-        | (NUMBER.fullmatch(plain) is not None) * int(IS_NUMBER)
-        | (plain in UNITS) * int(IS_UNIT)
-    )
-    return xxhash.xxh64_intdigest(plain) & ~15 | kinds
+PLACEHOLDERS = {"number": np.uint64(1), "unit": np.uint64(2), "name": np.uint64(3)}
+BYTES = [chr(i) if i < 128 else "" for i in range(256)]
+UPPER, DIGIT = (np.array([f(c) for c in BYTES]) for f in (str.isupper, str.isdigit))
+SENTENCE_END = np.array([c in tuple(".!?:\n") for c in BYTES])
+LOWER = np.array([ord(c.lower()) if c else i for i, c in enumerate(BYTES)], np.uint8)
+
+
+def _unit_hashes() -> np.ndarray:
+    data = text_bytes(" ".join(sorted(UNITS)))
+    return span_hashes(data, *word_spans(data))
 
 
-def template(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words with placeholders, and which of them are placeholders.
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's template value, which words are in slots, and a hash of each word.
 
-    A name is a capitalised word within a sentence, a unit follows a number.
+    A number starts with a digit, a unit follows a number, and a name is a
+    capitalised word within a sentence.
     """
-    after = lambda kind: np.concatenate([[False], (values[:-1] & kind) != 0]) if len(values) else np.zeros(0, bool)
-    starts = after(ENDS_SENTENCE)
-    starts[:1] = True
-    number = (values & IS_NUMBER) != 0
-    unit = ((values & IS_UNIT) != 0) & after(IS_NUMBER)
-    name = ((values & CAPITAL) != 0) & ~starts & ~number
-    out = np.where(name, PLACEHOLDERS["name"], values & ~KINDS)
+    data = text_bytes(text)
+    starts, ends = word_spans(data)
+    hashes = span_hashes(LOWER[data], starts, ends)
+    if not len(hashes):
+        return hashes, np.zeros(0, bool), hashes
+    number = DIGIT[data[starts]]
+    unit = np.isin(hashes, _unit_hashes()) & np.concatenate([[False], number[:-1]]) & ~number
+    within = np.concatenate([[False], ~SENTENCE_END[data[ends[:-1]]]])
+    shouted = UPPER[data[ends - 1]] & (ends - starts > 1)
+    name = UPPER[data[starts]] & within & ~shouted
+    out = np.where(name, PLACEHOLDERS["name"], hashes)
     out = np.where(unit, PLACEHOLDERS["unit"], np.where(number, PLACEHOLDERS["number"], out))
-    return out, number | unit | name
+    return out, number | unit | name, hashes
 
 
-def template_windows(text: str | None, width: int, cache: WordCache) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the text's template windows with enough plain words, their positions, all words' values
-    and which are placeholders."""
-    values = word_hashes((text or "").split(), cache)
-    words, slots = template(values)
+def template_windows(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the text's template windows with enough plain words, their positions, all words'
+    hashes and which are in slots."""
+    words, slots, values = template(text)
     hashes = window_hashes(words, width)
     plain = np.convolve(~slots, np.ones(width, int), "valid") if len(hashes) else np.empty(0)
     at = np.flatnonzero(plain >= min(width, MIN_PLAIN_WORDS))
-    return hashes[at], at, values & ~KINDS, slots
+    return hashes[at], at, values, slots
 
 
 def _windows_udf(width: int, passes=None):
@@ -86,22 +78,20 @@ def _windows_udf(width: int, passes=None):
     kind = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(slot))]))
 
     @F.arrow_udf("array<struct<hash:long, at:int, slots:array<struct<offset:int, value:long>>>>")
-    def windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(word_value)
-        for texts in batches:
-            rows = []
-            for text in texts.to_pylist():
-                hashes, at, values, slots = template_windows(text, width, cache)
-                if passes is not None:
-                    kept = passes(hashes)
-                    hashes, at = hashes[kept], at[kept]
-                signed = values.view(np.int64)
-                rows.append([
-                    {"hash": h, "at": a, "slots": [
-                        {"offset": o, "value": signed[a + o]} for o in np.flatnonzero(slots[a : a + width]).tolist()]}
-                    for h, a in zip(hashes.view(np.int64).tolist(), at.tolist())
-                ])
-            yield pa.array(rows, kind)
+    def windows(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts.to_pylist():
+            hashes, at, values, slots = template_windows(text, width)
+            if passes is not None:
+                kept = passes(hashes)
+                hashes, at = hashes[kept], at[kept]
+            signed = values.view(np.int64)
+            rows.append([
+                {"hash": h, "at": a, "slots": [
+                    {"offset": o, "value": signed[a + o]} for o in np.flatnonzero(slots[a : a + width]).tolist()]}
+                for h, a in zip(hashes.view(np.int64).tolist(), at.tolist())
+            ])
+        return pa.array(rows, kind)
 
     return windows
 

@@ -9,6 +9,7 @@ written again.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logscope.llm.perfect_hash import PerfectHash
-from logscope.llm.text import PUNCTUATION, WordCache, prepare
+from logscope.llm.text import WordCache, prepare
 
 SHARD_IDS = 4_000_000  # ids after which a shard is closed
+LAST_STOP = re.compile(rb"(?<=[a-z])([.,])(?= )")  # a word and the stop after it are encoded apart
 SHARD_SCHEMA = pa.schema([
     ("part", pa.int32()), ("shard", pa.int32()), ("first_key", pa.int64()), ("last_key", pa.int64()),
     ("n_ids", pa.int64()), ("id_bytes", pa.int32()), ("payload", pa.binary()), ("keys", pa.list_(pa.int64())),
@@ -47,18 +49,17 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._ids = WordCache(self._encode)
 
-    def _encode(self, word: str) -> bytes:
-        stem = word[:-1]
-        if word[-1:] in PUNCTUATION and stem.isascii() and stem.isalpha():
-            return self._ids[stem] + self._ids[word[-1]]
-        if word.isascii() and word.isalpha() and not word.islower():
-            return self._ids[word.lower()]
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+    def _encode(self, word: bytes) -> bytes:
+        if word.isalpha():  # of ASCII letters only, in lower case: the model needs no normalising
+            ids = [token.id for token in self._tokenizer.model.tokenize(word.decode())]
+        else:
+            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return np.array(ids, self.dtype).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text in ``dtype``; none for a null or empty text."""
-        return b"".join(map(self._ids.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        words = LAST_STOP.sub(rb" \1", (text or "").encode().lower().replace(b"\n", b" ")).split(b" ")
+        return b"".join(map(self._ids.__getitem__, words))
 
 
 def _shard(part: int, number: int, keys: list, pieces: list[bytes], dtype: np.dtype) -> pa.RecordBatch:

@@ -6,12 +6,9 @@
    pairs are compared a few values at a time. The matches so far give the
    posterior probability that the pair reaches the threshold; below a tolerance
    the pair is dropped.
-3. The n-gram sets of the remaining pairs are compared exactly.
-
-A group of many copies would have a number of pairs that is the square of its
-size. So the likeliest pairs that connect a bucket's texts are verified first.
-All other remaining pairs are verified only where these links leave their ends
-apart. Each pair is thus verified, or joined by a chain of verified links.
+3. The n-gram sets of the remaining pairs are compared exactly, the likeliest
+   pairs first. Where verified links join a pair's ends already, it is left out:
+   many copies of a text give links that grow with their number, not its square.
 """
 
 from __future__ import annotations
@@ -26,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logscope.llm.components import connected_components
-from logscope.llm.text import WordCache, hash_word, prepare, sorted_groups, window_hashes, word_hashes, written
+from logscope.llm.text import prepare, sorted_groups, window_hashes, word_hashes, written
 
 NGRAM_WORDS = 5
 THRESHOLD = 0.8
@@ -38,9 +35,9 @@ VALUES = BANDS * BAND_ROWS
 _RANDOM = np.random.default_rng(11).integers(1, 1 << 63, (2, VALUES), np.uint64) | np.uint64(1)
 
 
-def ngram_set(text: str | None, width: int, words: WordCache) -> np.ndarray:
+def ngram_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of the text's word n-grams; a shorter text is one n-gram."""
-    hashes = word_hashes((text or "").split(), words)
+    hashes = word_hashes(text)
     return np.unique(window_hashes(hashes, min(width, len(hashes)))) if len(hashes) else hashes
 
 
@@ -80,45 +77,52 @@ def likely_pairs(values: np.ndarray, threshold: float, tolerance: float) -> tupl
     return a, b, matches
 
 
-def spanning_pairs(size: int, a: np.ndarray, b: np.ndarray, matches: np.ndarray) -> np.ndarray:
-    """Positions of the best pairs that connect all rows which the pairs connect."""
-    parent, kept = list(range(size)), []
+def jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    """Similarity of two sorted sets."""
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return common / (len(one) + len(other) - common)
+
+
+def connecting_pairs(values: np.ndarray, sets: list[np.ndarray], threshold: float, tolerance: float) -> list[tuple[int, int]]:
+    """Verified pairs of rows that connect all rows which similar pairs connect.
+
+    The likeliest pairs come first. A pair whose rows are connected already needs no verification.
+    """
+    parent, kept = list(range(len(sets))), []
 
     def root(x: int) -> int:
         while parent[x] != x:
             parent[x] = x = parent[parent[x]]
         return x
 
-    for i in np.argsort(-matches, kind="stable").tolist():
-        x, y = root(a[i]), root(b[i])
-        if x != y:
+    a, b, matches = likely_pairs(values, threshold, tolerance)
+    order = np.argsort(-matches, kind="stable")
+    for i, j in zip(a[order].tolist(), b[order].tolist()):
+        x, y = root(i), root(j)
+        if x != y and jaccard(sets[i], sets[j]) >= threshold:
             parent[y] = x
-            kept.append(i)
-            if len(kept) == size - 1:
-                break
-    return np.array(kept, np.int64)
+            kept.append((i, j))
+    return kept
 
 
 def _sketches(documents: DataFrame, key: str, text: str, width: int) -> DataFrame:
     kind = pa.struct([("whole", pa.binary()), ("values", pa.binary()), ("buckets", pa.list_(pa.int64()))])
 
     @F.arrow_udf("struct<whole:binary, values:binary, buckets:array<long>>")
-    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordCache(hash_word)
-        for texts in batches:
-            rows = []
-            for value in texts.to_pylist():
-                ngrams = ngram_set(value, width, words)
-                if not len(ngrams):
-                    rows.append(None)
-                    continue
-                least = min_hashes(ngrams)
-                bands = [xxhash.xxh64_intdigest(band.tobytes(), i) for i, band in enumerate(least.reshape(BANDS, -1))]
-                rows.append({
-                    "whole": xxhash.xxh128_digest(ngrams.tobytes()), "values": least.tobytes(),
-                    "buckets": np.array(bands, np.uint64).view(np.int64),
-                })
-            yield pa.array(rows, kind)
+    def sketch(texts: pa.Array) -> pa.Array:
+        rows = []
+        for value in texts.to_pylist():
+            ngrams = ngram_set(value, width)
+            if not len(ngrams):
+                rows.append(None)
+                continue
+            least = min_hashes(ngrams)
+            bands = [xxhash.xxh64_intdigest(band.tobytes(), i) for i, band in enumerate(least.reshape(BANDS, -1))]
+            rows.append({
+                "whole": xxhash.xxh128_digest(ngrams.tobytes()), "values": least.tobytes(),
+                "buckets": np.array(bands, np.uint64).view(np.int64),
+            })
+        return pa.array(rows, kind)
 
     rows = documents.select(F.col(key).alias("id"), sketch(F.col(text)).alias("s")).filter("id is not null")
     return written(rows.select("id", "s.whole", "s.values", "s.buckets"), "sketches")
@@ -141,55 +145,30 @@ def _cells(texts: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(cells: DataFrame, texts: DataFrame, threshold: float, tolerance: float, spanning: bool) -> DataFrame:
-    """Pairs (a, b) of each cell: those that connect it, or all whose ends have different components."""
+def _ngram_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The n-gram sets of the texts with these ids, as hashes in binary form."""
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, values, *component in sorted_groups(batches):
-            values = np.frombuffer(b"".join(values), np.uint32).reshape(-1, VALUES)
-            a, b, matches = likely_pairs(values, threshold, tolerance)
-            if spanning:
-                kept = spanning_pairs(len(values), a, b, matches)
-            else:
-                kept = np.flatnonzero(component[0][a] != component[0][b])
-            if len(kept):
-                ends = np.sort([ids[a[kept]], ids[b[kept]]], axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
+    @F.arrow_udf("binary")
+    def ngrams(texts: pa.Array) -> pa.Array:
+        return pa.array([ngram_set(t, width).tobytes() for t in texts.to_pylist()], pa.binary())
 
-    return (
-        cells.join(texts.select("id", "values"), "id")
-        .select("cell", "id", "values", *([] if spanning else ["component"])).repartition("cell").sortWithinPartitions("cell", "id")
-        .mapInArrow(pairs, "a long, b long").distinct()
-    )
+    found = documents.join(ids, "id").select("id", ngrams("text").alias("ngrams")).filter(F.length("ngrams") > 0)
+    return written(found, "ngrams").dropDuplicates(["id"])
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, key: str, text: str, width: int, threshold: float) -> DataFrame:
-    """Pairs whose n-gram sets reach the threshold."""
+def _links(cells: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Verified pairs (a, b) that connect the similar texts of each cell."""
 
-    @F.arrow_udf("binary")
-    def ngrams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = WordCache(hash_word)
-        for texts in batches:
-            yield pa.array([ngram_set(t, width, words).tobytes() for t in texts.to_pylist()], pa.binary())
-
-    @F.arrow_udf("double")
-    def jaccard(one: pa.Array, other: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(one.to_pylist(), other.to_pylist()):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(common / (len(x) + len(y) - common))
-        return pa.array(out, pa.float64())
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(ends, "id")
-    sets = written(rows.select("id", ngrams("text").alias("ngrams")).filter(F.length("ngrams") > 0), "ngrams")
-    return written(
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("ngrams").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("ngrams").alias("y")), "b")
-        .filter(jaccard("x", "y") >= threshold).select("a", "b").distinct(),
-        "similar",
-    )
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, ids, values, ngrams in sorted_groups(batches):
+            values = np.frombuffer(b"".join(values), np.uint32).reshape(-1, VALUES)
+            sets = [np.frombuffer(s, np.uint64) for s in ngrams]
+            found = [sorted((ids[i], ids[j])) for i, j in connecting_pairs(values, sets, threshold, tolerance)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+    dealt = cells.select("cell", "id", "values", "ngrams").repartition("cell").sortWithinPartitions("cell", "id")
+    return written(dealt.mapInArrow(pairs, "a long, b long").distinct(), "similar")
 
 
 def similar_text_classes(
@@ -216,16 +195,10 @@ def similar_text_classes(
     # A key can come with several texts; then it stands for the first one of them.
     texts = worded.join(firsts.select("whole", F.col("first").alias("id")), ["whole", "id"]).dropDuplicates(["id"])
     cells = written(_cells(texts), "cells")
-    verify = lambda pairs: _verified(pairs, documents, key_column, text_column, width, threshold)
-
-    links = verify(written(_candidates(cells, texts, threshold, tolerance, True), "pairs"))
-    classes = connected_components(links)
-    placed = cells.join(classes, cells["id"] == classes["node"], "left").select(
-        "cell", "id", F.coalesce("component", "id").alias("component")
+    sets = _ngram_sets(
+        documents.select(F.col(key_column).alias("id"), F.col(text_column).alias("text")), cells.select("id").distinct(), width
     )
-    apart = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    more = _candidates(placed.join(apart.select("cell"), "cell"), texts, threshold, tolerance, False)
-    links = links.union(verify(written(more.join(links, ["a", "b"], "left_anti"), "pairs")))
+    links = _links(cells.join(texts.select("id", "values").join(sets, "id"), "id"), threshold, tolerance)
 
     same = worded.join(firsts, "whole").select("id", "first").distinct()
     classes = connected_components(links.union(same.filter("id != first")))

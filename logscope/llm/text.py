@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from logscope.session import ensure_utc, new_output_dir, ship_package
 
 BATCH_ROWS = 500          # rows of text that a Python worker holds at once
-MAX_CACHED_WORDS = 600_000  # words whose value a worker remembers before it starts afresh
+MAX_CACHED_WORDS = 400_000  # words in each of a cache's two generations
 MAX_CACHED_LENGTH = 100     # longer words are computed each time
 PUNCTUATION = ".,;:!?\"'()[]{}"
 
-_PRIME = np.uint64(0x9E3779B97F4A7C15)
+_PRIME = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse among 64-bit integers
+HASH_BLOCK = 1 << 18
+POWERS = np.cumprod(np.full(HASH_BLOCK, _PRIME))
+INVERSE_POWERS = np.cumprod(np.full(HASH_BLOCK, pow(int(_PRIME), -1, 1 << 64), np.uint64))
+IN_WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 
 
 def prepare(spark: SparkSession) -> None:
@@ -33,17 +37,21 @@ def prepare(spark: SparkSession) -> None:
 class WordCache(dict):
     """Maps words to values that are computed once per word and worker.
 
-    It forgets all words when it is full, so its memory stays bounded.
+    When it is full, its words become the older generation, from which those
+    that are used again come back. So memory stays bounded, and frequent words stay.
     """
 
     def __init__(self, compute, limit: int = MAX_CACHED_WORDS):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._older = compute, limit, {}
 
     def __missing__(self, word):
-        value = self._compute(word)
+        value = self._older.get(word)
+        if value is None:
+            value = self._compute(word)
         if len(word) <= MAX_CACHED_LENGTH:
             if len(self) >= self._limit:
+                self._older = dict(self)
                 self.clear()
             self[word] = value
         return value
@@ -59,9 +67,39 @@ def hash_word(word: str) -> int:
     return xxhash.xxh64_intdigest(plain_word(word))
 
 
-def word_hashes(words: list[str], cache: WordCache) -> np.ndarray:
-    """The cached values of the words as unsigned 64-bit integers."""
-    return np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
+def text_bytes(text: str | None) -> np.ndarray:
+    """The UTF-8 bytes of a text; none for a null one."""
+    return np.frombuffer((text or "").encode(), np.uint8)
+
+
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words: runs of letters, digits and non-ASCII characters."""
+    edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span, from differences of one running sum."""
+    out = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):  # in blocks, as the sums take eight times the text's memory
+        base = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, base + HASH_BLOCK, "right")))
+        part = data[base : ends[last - 1]].astype(np.uint64) + np.uint64(1)
+        if len(part) > HASH_BLOCK:  # one word longer than a block
+            out[first] = xxhash.xxh64_intdigest(data[base : ends[first]].tobytes())
+        else:
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(part * POWERS[: len(part)])])
+            a, b = starts[first:last] - base, ends[first:last] - base
+            out[first:last] = mix((sums[b] - sums[a]) * INVERSE_POWERS[a])
+        first = last
+    return out
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word, regardless of case."""
+    data = text_bytes((text or "").lower())
+    return span_hashes(data, *word_spans(data))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
