@@ -67,8 +67,9 @@ def _shard(part: int, number: int, keys: list, pieces: list[bytes], dtype: np.dt
     known = np.array([(k, i) for i, k in enumerate(keys) if k is not None], np.int64).reshape(-1, 2)
     distinct, first = np.unique(known[:, 0], return_index=True)
     index = PerfectHash.build(distinct, known[first, 1])
+    ends = (int(distinct[0]), int(distinct[-1])) if len(distinct) else (None, None)
     values = (
-        part, number, keys[0], keys[-1], int(offsets[-1]), dtype.itemsize, b"".join(pieces), keys,
+        part, number, *ends, int(offsets[-1]), dtype.itemsize, b"".join(pieces), keys,
         offsets.tobytes(), index.seeds.tobytes(), index.prints.tobytes(), index.places.tobytes(),
     )
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, SHARD_SCHEMA)], schema=SHARD_SCHEMA)
