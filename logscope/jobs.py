@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope import tables
+from logscope import config, tables
 from logscope.operators import (
     chat,
     correlation,
@@ -36,6 +36,7 @@ from logscope.session import new_output_dir
 from logscope.sources import archives, incidents as inc_source, log_lines as lines
 
 KEYS = chat.KEYS
+MODEL_CALLS = 16  # calls of a model that run at once
 
 
 def _scanned(spark: SparkSession, d: str) -> DataFrame:
@@ -102,7 +103,7 @@ def fill_timestamps(spark: SparkSession, d: str) -> DataFrame:
 def _written_logs(logs: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(logs.sparkSession, name)
     ingest.write_logs(logs, path)
-    return logs.sparkSession.read.parquet(path).select(*parsing.LOG_COLUMNS)
+    return tables.read_logs(logs.sparkSession, path)
 
 
 def ingest_log_files(spark: SparkSession, d: str) -> DataFrame:
@@ -119,7 +120,8 @@ def ingest_log_files(spark: SparkSession, d: str) -> DataFrame:
 def ingest_log_archives(spark: SparkSession, d: str) -> DataFrame:
     """Write the logs table from the delivered archives and return it."""
     return _written_logs(
-        ingest.ingest_log_archives(tables.read_table(spark, d, "log_archives")), "logs-from-archives"
+        ingest.ingest_log_archives(tables.read_table(spark, d, "log_archives"), cap=config.MAX_LINES_PER_FILE),
+        "logs-from-archives",
     )
 
 
@@ -426,7 +428,9 @@ def generate_replies(spark: SparkSession, d: str) -> DataFrame:
             F.col("question"), F.col("evidence"), F.col("history"), F.lit(evidence.NO_HITS_TEXT)
         ).alias("prompt"),
     )
-    called = inference.generate_replies(prompts, inference.OfflineModel(), system=SYSTEM_PROMPT)
+    called = inference.generate_replies(
+        prompts, inference.OfflineModel(), system=SYSTEM_PROMPT, concurrency=MODEL_CALLS
+    )
     return inference.materialize(called, "replies")
 
 
@@ -458,7 +462,7 @@ def analysis_with_fallback(spark: SparkSession, d: str) -> DataFrame:
 def answer_questions(spark: SparkSession, d: str) -> DataFrame:
     """Answers to every pending question from the offline model."""
     return answers.answer_questions(
-        _turns(spark, d), tables.logs(spark, d), _incidents(spark, d), inference.OfflineModel()
+        _turns(spark, d), tables.logs(spark, d), _incidents(spark, d), inference.OfflineModel(), concurrency=MODEL_CALLS
     )
 
 

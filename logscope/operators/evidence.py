@@ -1,23 +1,26 @@
-"""Evidence text for prompts and reports, assembled from small aggregates.
+"""Facts from the logs as text, for prompts and reports.
 
-Every block is built on Spark: the aggregates are bounded first (top-k,
-distributions over small domains), then their rows are turned into lines
-with ``format_string`` and joined in rank order. No log rows reach the
-driver.
+A text is put together from small result tables: each row becomes one line,
+and the lines are joined in order. The logs themselves are read once for the
+volumes by source, severity and component, once for the failure signatures and
+once for the windows; results that a caller has already are not computed again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logscope import config
-from logscope.operators import chat, correlation, overview, signatures
+from logscope.operators import chat, correlation, signatures
+from logscope.operators.inference import materialize
 
-NO_WINDOWS_TEXT = "No cross-source correlated failure windows were found within the configured bin width."
-NO_HITS_TEXT = "No similar past incidents were retrieved."
-NO_MATCH_TEXT = "No log lines matched the question's keywords."
-_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+NO_WINDOWS_TEXT = "Failures never hit two sources in the same time window."
+NO_HITS_TEXT = "Nothing comparable is on record."
+NO_MATCH_TEXT = "None of the question's words occur in the logs."
+_CLOCK = "d MMM HH:mm:ss"
 
 
 def ordered_text(order: Column, line: Column, sep: str = "\n") -> Column:
@@ -28,100 +31,67 @@ def ordered_text(order: Column, line: Column, sep: str = "\n") -> Column:
     )
 
 
-def _pairs_text(counts: DataFrame, key: str, value: str) -> DataFrame:
-    """``key=value`` pairs, most frequent first, as one row."""
-    return counts.agg(
-        F.array_join(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct((-F.col(value)).alias("o"), F.col(key).alias("k"), F.col(value).alias("v")))),
-                lambda x: F.concat(x["k"], F.lit("="), x["v"].cast("string")),
-            ),
-            ", ",
-        )
-    )
+def clock(time: str) -> Column:
+    """A time as day and clock, or a question mark if there is none."""
+    return F.coalesce(F.date_format(time, _CLOCK), F.lit("?"))
 
 
-def _ts(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.date_format(c, _TIME), F.lit("none"))
+def _words(*parts: str | Column) -> Column:
+    """The parts as one text; plain strings are taken as they are."""
+    return F.concat(*(F.lit(p) if isinstance(p, str) else F.coalesce(p.cast("string"), F.lit("")) for p in parts))
 
 
-def _list(col: str) -> Column:
-    return F.concat(F.lit("["), F.array_join(F.col(col), ", "), F.lit("]"))
+def _table(title: str, position: int, rows: DataFrame, order: Column, line: Column) -> DataFrame:
+    """A heading and one line for each row, or a dash if there are none."""
+    body = F.coalesce(F.nullif(ordered_text(order, line), F.lit("")), F.lit("-"))
+    return rows.agg(_words(f"{title}\n", body).alias("block")).select(F.lit(position).alias("position"), "block")
 
 
-def signature_lines(top: DataFrame, n: int = 10) -> DataFrame:
-    """One row: the top ``n`` signatures as evidence lines."""
-    line = F.format_string(
-        "  - [%sx] sources=%s components=%s first=%s last=%s :: %s",
-        F.col("count").cast("string"),
-        _list("sources"),
-        _list("components"),
-        _ts("first_seen"),
-        _ts("last_seen"),
-        F.col("example"),
-    )
-    return top.filter(F.col("rank") <= n).agg(ordered_text(F.col("rank"), line))
-
-
-def window_lines(top: DataFrame, n: int = config.SAMPLE_WINDOWS) -> DataFrame:
-    """One row: the top ``n`` windows as evidence lines."""
-    line = F.format_string(
-        "  Window %s: %s -> %s, sources=%s, events=%s",
-        F.col("rank").cast("string"),
-        _ts("window_start"),
-        _ts("window_end"),
-        _list("sources_involved"),
-        F.col("event_count").cast("string"),
-    )
-    return top.filter(F.col("rank") <= n).agg(ordered_text(F.col("rank"), line))
-
-
-def evidence_summary(logs: DataFrame) -> DataFrame:
-    """One row, ``summary``: counts, sources, severities, components, signatures, windows."""
-    spark = logs.sparkSession
-    head = overview.log_overview(logs)
-    per_source = _pairs_text(overview.records_per_source(logs), "source_file", "rows")
-    per_severity = _pairs_text(overview.severity_distribution(logs), "severity", "rows")
-    per_component = _pairs_text(signatures.failures_by_component(logs), "component", "failures")
-    top_sigs = signatures.top_error_signatures(logs)
-    top_windows = correlation.top_correlated_windows(logs)
-    window_count = top_windows.agg(F.count(F.lit(1)))
-    total = head.select("total_rows").scalar()
-    critical = head.select("critical_rows").scalar()
-    sources = head.select("distinct_sources").scalar()
-    text = F.concat_ws(
-        "\n",
-        F.format_string("Total log records processed: %s", total.cast("string")),
-        F.format_string("Distinct sources: %s", sources.cast("string")),
-        F.concat(F.lit("Records per source: "), F.coalesce(per_source.scalar(), F.lit(""))),
-        F.concat(F.lit("Severity distribution: "), F.coalesce(per_severity.scalar(), F.lit(""))),
-        F.format_string("Total critical (ERROR/CRITICAL) events: %s", critical.cast("string")),
-        F.concat(
-            F.lit("Critical events by component (top 10): "), F.coalesce(per_component.scalar(), F.lit(""))
-        ),
-        F.lit(""),
-        F.lit("Top repeated error signatures:"),
-        F.coalesce(signature_lines(top_sigs).scalar(), F.lit("")),
-        F.lit(""),
-        F.format_string(
-            "Cross-source correlated failure windows kept: %s", window_count.scalar().cast("string")
-        ),
-        F.coalesce(window_lines(top_windows).scalar(), F.lit("")),
+def log_volumes(logs: DataFrame) -> DataFrame:
+    """Rows by source, severity and component: the table that all counts come from."""
+    return logs.groupBy("source_file", "severity", "component").agg(F.count("*").alias("rows"))
+
+
+def evidence_summary(
+    logs: DataFrame, top_signatures: DataFrame | None = None, top_windows: DataFrame | None = None
+) -> DataFrame:
+    """One row, ``summary``: what was logged where, what failed most, and when sources failed together."""
+    volumes = materialize(log_volumes(logs), "volumes")
+    failures = F.when(F.col("severity").isin(*config.CRITICAL_SEVERITIES), F.col("rows")).otherwise(0)
+    sources = (
+        volumes.groupBy("source_file", "severity").agg(F.sum("rows").alias("rows"), F.sum(failures).alias("failed"))
+        .groupBy("source_file")
+        .agg(F.sum("rows").alias("rows"), F.sum("failed").alias("failed"),
+             ordered_text(-F.col("rows"), _words(F.col("severity"), " ", F.col("rows")), ", ").alias("levels"))
     )
-    return spark.range(1).select(text.alias("summary"))
-
-
-def event_line(prefix: str = "  ") -> Column:
-    """``[time] (source/component) SEVERITY: message``."""
-    return F.format_string(
-        prefix + "[%s] (%s/%s) %s: %s",
-        _ts("timestamp"),
-        F.col("source_file"),
-        F.col("component"),
-        F.col("severity"),
-        F.col("message"),
+    total = sources.agg(F.sum("rows").alias("rows"), F.sum("failed").alias("failed"), F.count("*").alias("sources"))
+    components = (
+        volumes.groupBy("component").agg(F.sum(failures).alias("failed")).filter("failed > 0")
+        .orderBy(F.desc("failed"), "component").limit(10)
     )
+    if top_signatures is None:
+        top_signatures = signatures.top_error_signatures(logs)
+    if top_windows is None:
+        top_windows = correlation.top_correlated_windows(logs)
+    by_rank, listed = F.col("rank"), lambda column: F.array_join(column, " + ")
+    blocks = [
+        _table("VOLUME", 1, total, F.lit(0), _words(
+            F.coalesce("failed", F.lit(0)), " failures in ", F.coalesce("rows", F.lit(0)), " log rows of ", F.col("sources"), " sources")),
+        _table("BY SOURCE", 2, sources, F.struct(-F.col("rows"), "source_file"), _words(F.col("source_file"), ": ", F.col("levels"))),
+        _table("FAILURES BY COMPONENT", 3, components, F.struct(-F.col("failed"), "component"),
+               _words(F.col("failed"), " ", F.col("component"))),
+        _table("FREQUENT FAILURES", 4, top_signatures.filter(by_rank <= 10), by_rank, _words(
+            by_rank, ". ", F.col("example"), "\n   ", F.col("count"), " times from ", clock("first_seen"), " to ", clock("last_seen"),
+            "; logged in ", listed("sources"), "; by ", listed("components"))),
+        _table("SOURCES FAILING TOGETHER", 5, top_windows.filter(by_rank <= config.SAMPLE_WINDOWS), by_rank, _words(
+            clock("window_start"), ": ", F.col("event_count"), " failures in ", listed("sources_involved"))),
+    ]
+    return reduce(DataFrame.unionByName, blocks).agg(ordered_text(F.col("position"), F.col("block"), "\n\n").alias("summary"))
+
+
+def event_line() -> Column:
+    """A log event on one line: when, how bad, where and what."""
+    return _words(clock("timestamp"), " ", F.col("severity"), " ", F.col("component"), " in ", F.col("source_file"), " | ", F.col("message"))
 
 
 def correlated_events_summary(
@@ -129,68 +99,61 @@ def correlated_events_summary(
     windows: int = config.SAMPLE_WINDOWS,
     per_window: int = config.SAMPLE_EVENTS,
 ) -> DataFrame:
-    """Per top window: ``rank, window_start, window_end, text`` (header and sample events)."""
+    """Per top window: ``rank, window_start, window_end, text`` (a heading and its first events)."""
     top = correlation.top_correlated_windows(logs, windows)
     samples = correlation.window_event_samples(logs, windows, per_window)
-    lines = samples.groupBy("rank").agg(ordered_text(F.col("pos"), event_line()).alias("_events"))
-    return top.join(lines, "rank", "left").select(
-        F.col("rank"),
-        "window_start",
-        "window_end",
-        F.concat_ws(
-            "\n",
-            F.format_string("Window %s (%s to %s):", F.col("rank").cast("string"), _ts("window_start"), _ts("window_end")),
-            F.coalesce(F.col("_events"), F.lit("")),
-        ).alias("text"),
+    events = samples.groupBy("rank").agg(ordered_text(F.col("pos"), event_line()).alias("events"))
+    heading = _words(F.col("event_count"), " failures from ", clock("window_start"), " to ", clock("window_end"), ", beginning with\n")
+    return top.join(events, "rank", "left").select(
+        "rank", "window_start", "window_end", _words(heading, F.col("events")).alias("text")
     )
 
 
 def correlated_events_text(logs: DataFrame, **kwargs) -> DataFrame:
-    """One row, ``text``: every window block, or a fixed sentence when none."""
-    blocks = correlated_events_summary(logs, **kwargs)
-    joined = blocks.agg(ordered_text(F.col("rank"), F.col("text"), "\n\n").alias("t"))
-    return joined.select(
-        F.when(F.col("t") == "", F.lit(NO_WINDOWS_TEXT)).otherwise(F.col("t")).alias("text")
+    """One row, ``text``: all window texts, or a fixed sentence when there are none."""
+    joined = correlated_events_summary(logs, **kwargs).agg(ordered_text(F.col("rank"), F.col("text"), "\n\n").alias("t"))
+    return joined.select(F.coalesce(F.nullif("t", F.lit("")), F.lit(NO_WINDOWS_TEXT)).alias("text"))
+
+
+def hit_line() -> Column:
+    """A past incident on one line, with how far it is from what was searched for."""
+    distance = F.format_string("%.3f", F.bround("distance", 3))
+    return _words(
+        F.col("incident_id"), " at distance ", distance, ": ", F.col("title"),
+        " / ", F.col("component_affected"), " / ", F.col("severity"),
     )
 
 
+def hits_text(hits: DataFrame) -> DataFrame:
+    """One row, ``context``: the lines of one query's hits, or a fixed sentence."""
+    text = hits.agg(ordered_text(F.col("rank"), hit_line()).alias("t"))
+    return text.select(F.coalesce(F.nullif("t", F.lit("")), F.lit(NO_HITS_TEXT)).alias("context"))
+
+
 def historical_context(queries: DataFrame, key_cols: list[str], hits: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Per query: one line per hit (id, title, component, severity, distance).
+    """Per query: ``key_cols`` and ``context``, the lines of its hits or a fixed sentence.
 
     ``hits`` has ``key_cols, rank, incident_id, distance``; ``metadata`` is
-    :func:`logscope.operators.incidents.incident_metadata`. Root cause and
-    resolution are left out on purpose. Queries without hits get a fixed
-    sentence.
+    :func:`logscope.operators.incidents.incident_metadata`. Causes and fixes are
+    left out, so that a model doesn't take them for those of the present incident.
     """
-    line = F.format_string(
-        "- (%s) %s [component=%s, severity=%s, distance=%s]",
-        F.col("incident_id"),
-        F.col("title"),
-        F.col("component_affected"),
-        F.col("severity"),
-        F.format_string("%.3f", F.bround("distance", 3)),
-    )
-    rows = hits.join(metadata, "incident_id", "left")
-    texts = rows.groupBy(*key_cols).agg(ordered_text(F.col("rank"), line).alias("_ctx"))
+    texts = hits.join(metadata, "incident_id", "left").groupBy(*key_cols).agg(ordered_text(F.col("rank"), hit_line()).alias("found"))
     return queries.select(*key_cols).join(texts, key_cols, "left").select(
-        *key_cols, F.coalesce(F.col("_ctx"), F.lit(NO_HITS_TEXT)).alias("context")
+        *key_cols, F.coalesce("found", F.lit(NO_HITS_TEXT)).alias("context")
     )
 
 
 def question_evidence(
     chat_turns: DataFrame, logs: DataFrame, summary: DataFrame | None = None
 ) -> DataFrame:
-    """Per question: the evidence summary, then its keyword-matched lines or a marker."""
-    if summary is None:
-        summary = evidence_summary(logs)
+    """Per question: the evidence summary, then the log events that its keywords find or a marker."""
+    summary = materialize(evidence_summary(logs) if summary is None else summary, "summary")
     found = chat.keyword_search(chat_turns, logs)
-    lines = found.groupBy(*chat.KEYS).agg(ordered_text(F.col("pos"), event_line("")).alias("_lines"))
-    body = F.when(
-        F.col("_lines").isNull(), F.lit(NO_MATCH_TEXT)
-    ).otherwise(F.concat(F.lit("Log lines matching the question's keywords (oldest first):\n"), F.col("_lines")))
+    events = found.groupBy(*chat.KEYS).agg(ordered_text(F.col("pos"), event_line()).alias("events"))
+    matched = F.coalesce(F.concat(F.lit("EVENTS WITH WORDS OF THE QUESTION\n"), F.col("events")), F.lit(NO_MATCH_TEXT))
     return (
         chat.distinct_turns(chat_turns)
         .select(*chat.KEYS)
-        .join(lines, chat.KEYS, "left")
-        .select(*chat.KEYS, F.concat_ws("\n\n", summary.scalar(), body).alias("evidence"))
+        .join(events, chat.KEYS, "left")
+        .select(*chat.KEYS, F.concat_ws("\n\n", summary.scalar(), matched).alias("evidence"))
     )

@@ -67,8 +67,7 @@ def parse_quality_by_file(scanned: DataFrame) -> DataFrame:
     untimed exactly when its file has no valid time at all; that follows
     from the same single aggregation, without running the fill.
     """
-    raw = C.without_trailing_cr(F.col("raw_line"))
-    flags = split_lines(scanned.withColumn("raw_line", raw)).withColumn("_blank", C.is_blank(F.col("raw_line")))
+    flags = split_lines(scanned).withColumn("_blank", C.is_blank(F.col("raw_line")))
     parsed_ok = ~F.col("_blank")
     level = C.severity_of_level(F.col("_raw_level"))
     timed = F.col("_matched") & C.parse_time_token(F.col("_time_token")).isNotNull()

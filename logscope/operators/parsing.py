@@ -15,6 +15,11 @@ from logscope import config
 from logscope.functions import columns as C
 
 RAW_COLUMNS = ["source_file", "source_rank", "source_path", "line_no", "raw_line"]
+LOGS_SCHEMA = (
+    "source_file string, source_rank int, source_path string, line_no long, raw_line string, "
+    "timestamp timestamp, log_source string, component string, host string, trace_id string, "
+    "order_id string, severity string, message string"
+)
 LOG_COLUMNS = RAW_COLUMNS + [
     "timestamp",
     "log_source",
@@ -56,7 +61,7 @@ def cap_lines_per_source(lines: DataFrame, cap: int | None = config.MAX_LINES_PE
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
     """Remove empty and white-space-only lines; line numbers keep their gaps."""
-    return lines.filter(~C.is_blank(C.without_trailing_cr(F.col("raw_line"))))
+    return lines.filter(~C.is_blank(F.col("raw_line")))
 
 
 def _pieces(raw):
@@ -82,9 +87,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """Add the pieces of the line pattern; ``_raw_level`` is empty when unmatched.
 
     Adds ``_matched``, ``_time_token``, ``_raw_level`` and ``_tokens`` next
-    to the input columns; one trailing carriage return is removed first.
+    to the input columns.
     """
-    lines = lines.withColumn("raw_line", C.without_trailing_cr(F.col("raw_line")))
     level, token, tokens, _ = _pieces(F.col("raw_line"))
     return (
         lines.withColumn("_raw_level", level)
@@ -99,7 +103,7 @@ def line_times(lines: DataFrame) -> DataFrame:
 
     The cheap part of :func:`parse_log_lines`, used where only times matter.
     """
-    raw = C.without_trailing_cr(F.col("raw_line"))
+    raw = F.col("raw_line")
     level = F.regexp_extract(raw, _LEVEL_PATTERN, 1)
     token = F.when(level != F.lit(""), F.regexp_extract(raw, _TOKEN_PATTERN, 1))
     return lines.withColumn("timestamp", C.parse_time_token(token)).drop("raw_line")
@@ -111,10 +115,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     A matched line gives its time (null unless an ISO-8601 date-time), the
     five named fields, its normalised severity and the stripped message. An
     unmatched line is kept as an UNKNOWN row whose message is the stripped
-    line. Times are not filled here; see :func:`fill_timestamps`. One
-    trailing carriage return is removed first.
+    line. Times are not filled here; see :func:`fill_timestamps`.
     """
-    lines = lines.withColumn("raw_line", C.without_trailing_cr(F.col("raw_line")))
     level, token, tokens, rest = _pieces(F.col("raw_line"))
     fields = C.spaced_tokens(tokens)
     extra = [c for c in lines.columns if c not in RAW_COLUMNS]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.operators import incidents as inc
+from logscope.operators.inference import materialize
 from logscope.operators.tfidf import tfidf_index
 from logscope.sources import storage
 from logscope.sources.incidents import validate_incidents
@@ -69,11 +70,9 @@ def build_tfidf_index(
     """
     spark = incidents.sparkSession
     version = storage.new_version(root)
-    index = tfidf_index(incidents, stop_words)
-    postings_path = os.path.join(version, "postings")
-    index.write.mode("errorifexists").parquet(postings_path)
-    postings = spark.read.parquet(postings_path)
-    postings.groupBy("term").agg(F.first("idf").alias("idf")).write.mode("errorifexists").parquet(
+    index = materialize(tfidf_index(incidents, stop_words), "tfidf")
+    index.select("incident_id", "term", "weight").write.mode("errorifexists").parquet(os.path.join(version, "postings"))
+    index.groupBy("term").agg(F.first("idf").alias("idf")).write.mode("errorifexists").parquet(
         os.path.join(version, "vocabulary")
     )
     storage.commit(spark, version)

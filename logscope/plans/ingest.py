@@ -14,30 +14,33 @@ from logscope.operators.parsing import cap_lines_per_source, drop_blank_lines, l
 from logscope.sources.archives import scan_log_archives
 from logscope.sources.log_lines import scan_log_files, union_log_sources
 
+UNKNOWN_BYTES = 1 << 60  # Spark's estimate for input whose size it can't tell is beyond this
+
 
 def parse_partitions(raw_lines: DataFrame, bytes_per_task: int = 32 << 20) -> int:
     """Tasks for the parse: about one per 32 MiB of estimated input.
 
-    At least the default parallelism and at most
-    ``spark.sql.shuffle.partitions``, which a large cluster raises.
+    At least the default parallelism; ``spark.sql.shuffle.partitions`` where
+    the size is unknown.
     """
     spark = raw_lines.sparkSession
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
     floor = spark.sparkContext.defaultParallelism
     try:
         size = int(str(raw_lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except (Py4JError, ValueError):
-        return ceiling
-    return max(1, min(ceiling, max(floor, -(-size // bytes_per_task))))
+        size = UNKNOWN_BYTES
+    if size >= UNKNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, floor, -(-size // bytes_per_task))
 
 
 def ingest_raw_lines(
     raw_lines: DataFrame,
-    cap: int | None = config.MAX_LINES_PER_FILE,
+    cap: int | None = None,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Cap lines per file, drop blank lines, parse, then fill times per file.
+    """Drop blank lines, parse, then fill times per file; ``cap`` keeps only each file's first lines.
 
     The raw lines are shuffled once by (file, line bucket), the distribution
     the time fill needs, and parsed after that shuffle: raw lines are smaller
@@ -50,6 +53,8 @@ def ingest_raw_lines(
     capped = cap_lines_per_source(raw_lines, cap)
     shuffled = (
         drop_blank_lines(capped)
+        # The join below needs paths that aren't null. Said here, both its sides read the same shuffle.
+        .filter(F.col("source_path").isNotNull())
         .withColumn("_bucket", bucket_of(F.col("line_no"), bucket_lines))
         .repartition(n, "source_path", "_bucket")
     )
@@ -61,7 +66,7 @@ def ingest_raw_lines(
 def ingest_log_files(
     log_lines: DataFrame,
     names: Sequence[str] = config.LOG_FILES,
-    cap: int | None = config.MAX_LINES_PER_FILE,
+    cap: int | None = None,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
     check_empty: bool = True,
 ) -> DataFrame:
@@ -75,7 +80,7 @@ def ingest_log_files(
 def ingest_log_archives(
     archives: DataFrame,
     names: Sequence[str] = config.LOG_FILES,
-    cap: int | None = config.MAX_LINES_PER_FILE,
+    cap: int | None = None,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
 ) -> DataFrame:
     """The ``logs`` table from zip archives, exactly as from loose files."""
@@ -86,7 +91,7 @@ def ingest_logs(
     log_lines: DataFrame | None = None,
     archives: DataFrame | None = None,
     names: Sequence[str] = config.LOG_FILES,
-    cap: int | None = config.MAX_LINES_PER_FILE,
+    cap: int | None = None,
 ) -> DataFrame:
     """The ``logs`` table from loose-file lines and archives together.
 

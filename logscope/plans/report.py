@@ -58,38 +58,33 @@ def report_similar_incidents(logs: DataFrame, incidents: DataFrame, k: int = con
     return similar_to_query(retrieval_query(signatures.top_error_signatures(logs)), incidents, k)
 
 
-def _hits_context(hits: DataFrame) -> DataFrame:
-    line = F.format_string(
-        "- (%s) %s [component=%s, severity=%s, distance=%s]",
-        F.col("incident_id"),
-        F.col("title"),
-        F.col("component_affected"),
-        F.col("severity"),
-        F.format_string("%.3f", F.bround("distance", 3)),
-    )
-    text = hits.agg(evidence.ordered_text(F.col("rank"), line).alias("t"))
-    return text.select(F.when(F.col("t") == "", F.lit(evidence.NO_HITS_TEXT)).otherwise(F.col("t")).alias("context"))
-
-
-def analysis_prompt_row(logs: DataFrame, hits: DataFrame) -> DataFrame:
+def analysis_prompt_row(
+    logs: DataFrame, hits: DataFrame, top_signatures: DataFrame | None = None, top_windows: DataFrame | None = None
+) -> DataFrame:
     """One row, ``prompt``: the analysis prompt over the logs and the hits."""
-    summary = evidence.evidence_summary(logs).scalar()
+    summary = evidence.evidence_summary(logs, top_signatures, top_windows).scalar()
     correlated = evidence.correlated_events_text(logs).scalar()
-    history = _hits_context(hits).scalar()
+    history = evidence.hits_text(hits).scalar()
     return logs.sparkSession.range(1).select(analysis_prompt(summary, correlated, history).alias("prompt"))
 
 
 def analysis_with_fallback(
-    logs: DataFrame, incidents: DataFrame, model: TextModel | None = None, hits: DataFrame | None = None
+    logs: DataFrame,
+    incidents: DataFrame,
+    model: TextModel | None = None,
+    hits: DataFrame | None = None,
+    top_signatures: DataFrame | None = None,
+    top_windows: DataFrame | None = None,
 ) -> DataFrame:
     """One analysis record: the model's parsed reply, the fallback, or the placeholder.
 
     ``origin`` is ``model``, ``fallback`` (the call failed or the reply was
-    unusable) or ``offline`` (no model supplied).
+    unusable) or ``offline`` (no model supplied). Results that are at hand
+    already can be passed, so that they aren't computed again.
     """
     if hits is None:
         hits = report_similar_incidents(logs, incidents)
-    prompt = analysis_prompt_row(logs, hits).select(F.lit(0).cast("long").alias("reply_id"), "prompt")
+    prompt = analysis_prompt_row(logs, hits, top_signatures, top_windows).select(F.lit(0).cast("long").alias("reply_id"), "prompt")
     offline = model is None
     called = generate_replies(prompt, model or OfflineModel(), system=SYSTEM_PROMPT, json_mode=True)
     stored = materialize(called, "analysis-replies") if not offline else called
@@ -117,7 +112,7 @@ def report_sections(
         F.col("count").cast("string"),
         F.col("signature"),
         F.array_join("sources", ", "),
-        F.substring("example", 1, 120),
+        F.col("example"),
     )
     major = top_signatures.filter(F.col("rank") <= 10).agg(evidence.ordered_text(F.col("rank"), major_line).alias("t"))
     time_line = F.format_string(
@@ -205,7 +200,7 @@ def incident_analysis(
     top_windows = materialize(correlation.top_correlated_windows(logs), "windows")
     samples = correlation.window_event_samples(logs)
     hits = materialize(similar_to_query(retrieval_query(top_sigs), incidents), "hits")
-    analysis = materialize(analysis_with_fallback(logs, incidents, model, hits=hits), "analysis")
+    analysis = materialize(analysis_with_fallback(logs, incidents, model, hits, top_sigs, top_windows), "analysis")
     sections = report_sections(top_sigs, top_windows, hits, analysis)
     return IncidentAnalysis(top_sigs, top_windows, samples, hits, analysis, sections, run_time)
 

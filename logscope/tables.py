@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope import config
-from logscope.operators.parsing import LOG_COLUMNS
+from logscope.operators.parsing import LOG_COLUMNS, LOGS_SCHEMA
 from logscope.plans.ingest import ingest_log_files, write_logs
 from logscope.session import ensure_utc, new_output_dir, ship_package
 from logscope.sources import storage
@@ -32,6 +32,11 @@ def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_logs(spark: SparkSession, path: str) -> DataFrame:
+    """A written logs table; one without rows has no files to tell its columns."""
+    return spark.read.schema(f"{LOGS_SCHEMA}, day date").parquet(path).select(*LOG_COLUMNS)
+
+
 _WRITTEN_LOGS: dict[tuple, str] = {}
 
 
@@ -40,7 +45,8 @@ def logs(spark: SparkSession, tables_dir: str, cap: int | None = config.MAX_LINE
 
     The lines are ingested once per session and data folder and written to
     the shared folder (partitioned by day); later calls read that table, so
-    every query reads parsed rows instead of parsing again. A rewrite of the
+    every query reads parsed rows instead of parsing again. Only here is the line
+    cap on by default: the analyses of a folder read each file's first lines. A rewrite of the
     input (other file sizes or times) is ingested afresh.
     """
     source = os.path.join(tables_dir, "log_lines.parquet")
@@ -50,4 +56,4 @@ def logs(spark: SparkSession, tables_dir: str, cap: int | None = config.MAX_LINE
         path = new_output_dir(spark, "logs")
         write_logs(ingest_log_files(log_lines(spark, tables_dir), cap=cap, check_empty=False), path)
         _WRITTEN_LOGS[key] = path
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
+    return read_logs(spark, path)

@@ -7,6 +7,7 @@ import datetime as dt
 from conftest import lines_df
 from pyspark.sql import functions as F
 
+from logscope.sources.log_lines import scan_log_files
 from logscope.functions import columns as C
 from logscope.operators import parsing
 from logscope.operators.filling import fill_timestamps
@@ -119,7 +120,7 @@ def test_severity_mapping(spark):
 def test_crlf_and_long_lines(spark):
     long_line = "2026-08-01T09:00:00Z [ERROR] service=s " + " ".join(f"k{i}=v" for i in range(20000)) + " end"
     rows = [(1, "2026-08-01T09:00:00Z [INFO] service=s ok\r"), (2, long_line)]
-    got = {r.line_no: r for r in parsing.parse_log_lines(lines_df(spark, rows)).collect()}
+    got = {r.line_no: r for r in parsing.parse_log_lines(scan_log_files(lines_df(spark, rows))).collect()}
     assert got[1].raw_line.endswith("ok") and got[1].message == "ok"
     assert got[2].severity == "ERROR" and got[2].message == "end"
 
