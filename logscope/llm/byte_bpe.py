@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
 def encoding(data: bytes) -> tiktoken.Encoding:
     """The encoding that a rank file describes, without special tokens."""
     return tiktoken.Encoding(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,12 @@ class WordEncoder:
         return b"".join(map(self._ids.__getitem__, words))
 
 
+@cache
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of a worker process, which keeps the words of earlier tasks."""
+    return WordEncoder(definition)
+
+
 def _shard(part: int, number: int, keys: list, pieces: list[bytes], dtype: np.dtype) -> pa.RecordBatch:
     offsets = np.cumsum([0, *map(len, pieces)], dtype=np.int64) // dtype.itemsize
     known = np.array([(k, i) for i, k in enumerate(keys) if k is not None], np.int64).reshape(-1, 2)
@@ -96,7 +103,7 @@ def write_id_store(
         definition = spark.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, number, keys, pieces, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import operator
 import zlib
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -124,15 +125,16 @@ def word_shape(word: str) -> str:
     return f"{ends}{word.isalpha():d}{word.isupper():d}{min(len(word), 20)}"
 
 
+@cache
 def shape_cache() -> WordCache:
-    """Feature ids of words by their shape."""
+    """Feature ids of words by their shape, kept for all tasks of a worker process."""
     return WordCache(lambda word: 1 + zlib.crc32(word_shape(word).encode()) % (FEATURES - 1))
 
 
-def shape_features(text: str | None, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
+def shape_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature ids and the square roots of their shares among the words of the whole text."""
     words = (text or "").split()
-    ids, counts = np.unique(np.fromiter(map(cache.__getitem__, words), np.int64, len(words)), return_counts=True)
+    ids, counts = np.unique(np.fromiter(map(shape_cache().__getitem__, words), np.int64, len(words)), return_counts=True)
     repeated = sum(map(operator.eq, words, words[1:]))
     return np.append(ids, REPEATED), np.sqrt(np.append(counts, repeated) / max(1, len(words)))
 
@@ -159,8 +161,7 @@ def train_quality(
 
     @F.arrow_udf("struct<ids:array<int>, values:array<double>>")
     def features(texts: pa.Array) -> pa.Array:
-        cache = shape_cache()
-        found = (shape_features(t, cache) for t in texts.to_pylist())
+        found = (shape_features(t) for t in texts.to_pylist())
         return pa.array([{"ids": i, "values": v} for i, v in found],
                         pa.struct([("ids", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))]))
 
@@ -204,14 +205,11 @@ def score_quality(
     spark = documents.sparkSession
     prepare(spark)
     shared = spark.sparkContext.broadcast((model.weights, model.constant))  # one weight per feature id
-    cache: list[WordCache] = []
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        if not cache:
-            cache.append(shape_cache())
         weights, constant = shared.value
-        found = (shape_features(t, cache[0]) for t in texts.to_pylist())
+        found = (shape_features(t) for t in texts.to_pylist())
         return pa.array(sigmoid(np.array([weights[i] @ v + constant for i, v in found])))
 
     return documents.withColumn(output_column, score(F.col(text_column)))

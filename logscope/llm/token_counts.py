@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from functools import cache
 
 import ahocorasick
 import pyarrow as pa
@@ -25,9 +25,9 @@ SPACE = "▁"          # stands for a space in the vocabulary
 UNKNOWN_PENALTY = 10.0    # below the lowest score, for a character that no piece covers
 
 
-def read_vocabulary(model_file: str) -> tuple[dict[str, float], bool]:
-    """Text pieces with their scores, and whether unknown characters fall back to bytes."""
-    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+def read_vocabulary(data: bytes) -> tuple[dict[str, float], bool]:
+    """A model's text pieces with their scores, and whether unknown characters fall back to bytes."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=data)
     ids = range(model.get_piece_size())
     scores = {
         model.id_to_piece(i): model.get_score(i)
@@ -93,6 +93,12 @@ class UnigramCounter:
         return sum(map(self._counts.__getitem__, self._split(SPACE + text.replace(" ", SPACE))))
 
 
+@cache
+def counter(data: bytes) -> UnigramCounter:
+    """The counter of a worker process, which keeps the words of earlier tasks."""
+    return UnigramCounter(*read_vocabulary(data))
+
+
 def count_tokens(
     documents: DataFrame, model_file: str, text_column: str = "text", output_column: str = "n_tokens"
 ) -> DataFrame:
@@ -103,12 +109,11 @@ def count_tokens(
     """
     spark = documents.sparkSession
     prepare(spark)
-    vocabulary = spark.sparkContext.broadcast(read_vocabulary(model_file))
+    with open(model_file, "rb") as file:
+        model = spark.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = UnigramCounter(*vocabulary.value)
-        for texts in batches:
-            yield pa.array(map(counter.count, texts.to_pylist()), pa.int64())
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(map(counter(model.value).count, texts.to_pylist()), pa.int64())
 
     return documents.withColumn(output_column, count(F.col(text_column)))

@@ -8,6 +8,7 @@ so all grades share the weights: P(grade >= k) = sigmoid(score - threshold k).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,14 @@ class SeverityModel:
         return sum(self.weights[f] for f in features & self.weights.keys())
 
 
-def word_features(text: str | None, cache: WordCache) -> set[int]:
+def word_features(text: str | None) -> set[int]:
     """Hashed distinct words of the whole text."""
-    return set(map(cache.__getitem__, set((text or "").split())))
+    return set(map(feature_cache().__getitem__, set((text or "").split())))
 
 
+@cache
 def feature_cache() -> WordCache:
-    """Feature ids by word."""
+    """Feature ids by word, kept for all tasks of a worker process."""
     return WordCache(lambda word: hash_word(word) % FEATURES)
 
 
@@ -104,8 +106,7 @@ def train_severity(
 
     @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
-        cache = feature_cache()
-        return pa.array([sorted(word_features(t, cache)) for t in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([sorted(word_features(t)) for t in texts.to_pylist()], pa.list_(pa.int32()))
 
     chosen = (
         labels.select(F.col(id_column).alias("__id"), F.col(flag_column).cast("int").alias("__flag"))
@@ -137,13 +138,10 @@ def score_severity(
     prepare(spark)
     shared = spark.sparkContext.broadcast(model)  # at most one weight per feature id
     kind = pa.struct([("severity", pa.float64()), ("grade", pa.int32()), ("toxic", pa.bool_())])
-    cache: list[WordCache] = []
 
     @F.arrow_udf("struct<severity:double, grade:int, toxic:boolean>")
     def score(texts: pa.Array) -> pa.Array:
-        if not cache:
-            cache.append(feature_cache())
-        scores = np.array([shared.value.score(word_features(t, cache[0])) for t in texts.to_pylist()])
+        scores = np.array([shared.value.score(word_features(t)) for t in texts.to_pylist()])
         passed = sigmoid(scores[:, None] - np.array(shared.value.thresholds))
         grade = (passed >= 0.5).sum(axis=1).astype(np.int32)
         return pa.StructArray.from_arrays([pa.array(passed.sum(axis=1)), pa.array(grade), pa.array(grade > 0)], fields=list(kind))
