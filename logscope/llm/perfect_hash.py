@@ -15,9 +15,10 @@ import numpy as np
 from logscope.llm.text import mix
 
 KEYS_PER_BUCKET = 4
+SEEDS_AT_ONCE = 128
 
 
-def _slots(keys: np.ndarray, seeds: np.ndarray | int, size: int) -> np.ndarray:
+def _slots(keys: np.ndarray, seeds: np.ndarray, size: int) -> np.ndarray:
     return (mix(keys + mix(np.asarray(seeds, np.uint64) + np.uint64(1))) % np.uint64(size)).astype(np.int64)
 
 
@@ -47,14 +48,15 @@ class PerfectHash:
             if len(group) < 2:
                 single += [int(i) for i in group]
                 continue
-            seed = 0
-            while True:
-                slots = _slots(keys[group], seed, size)
-                if (owner[slots] < 0).all() and len(set(slots.tolist())) == len(group):
-                    break
-                seed += 1
-            owner[slots] = group
-            seeds[bucket[group[0]]] = seed
+            seed, fits = 0, np.zeros(0, bool)
+            while not fits.any():
+                tried = np.arange(seed, seed + SEEDS_AT_ONCE)
+                slots = _slots(keys[group], tried[:, None], size)
+                fits = (owner[slots] < 0).all(axis=1) & (np.diff(np.sort(slots, axis=1), axis=1) > 0).all(axis=1)
+                seed += SEEDS_AT_ONCE
+            first = int(fits.argmax())
+            owner[slots[first]] = group
+            seeds[bucket[group[0]]] = tried[first]
         for i, slot in zip(single, np.flatnonzero(owner < 0)):
             owner[slot] = i
             seeds[bucket[i]] = -1 - slot
