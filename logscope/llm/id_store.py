@@ -9,13 +9,16 @@ written again.
 
 from __future__ import annotations
 
+import json
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +28,8 @@ from logscope.llm.perfect_hash import PerfectHash
 from logscope.llm.text import WordCache, prepare
 
 SHARD_IDS = 4_000_000  # ids after which a shard is closed
-LAST_STOP = re.compile(rb"(?<=[a-z])([.,])(?= )")  # a word and the stop after it are encoded apart
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")  # letters, then punctuation but for apostrophes
+WORD_END = "</w>"
 SHARD_SCHEMA = pa.schema([
     ("part", pa.int32()), ("shard", pa.int32()), ("first_key", pa.int64()), ("last_key", pa.int64()),
     ("n_ids", pa.int64()), ("id_bytes", pa.int32()), ("payload", pa.binary()), ("keys", pa.list_(pa.int64())),
@@ -37,30 +41,64 @@ SHARD_DDL = (
 )
 
 
+def word_ranks(definition: str) -> dict[bytes, int]:
+    """Ids by token bytes, with a space for the end of a word, if merging by ids equals merging by the model's rules.
+
+    That is so when the rules are in the order of the distinct tokens they make.
+    Otherwise, and for models without an end of word, there are none.
+    """
+    model = json.loads(definition)["model"]
+    if model.get("end_of_word_suffix") != WORD_END or model.get("dropout") or model.get("ignore_merges"):
+        return {}
+    ids = model["vocab"]
+    made = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if any(a >= b for a, b in zip(made, made[1:])):
+        return {}
+    # Byte-level vocabularies show printable bytes as themselves and the others as characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    to_byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    single = [c + end for c in to_byte for end in ("", WORD_END)]
+    if made and not all(ids.get(token, made[0]) < made[0] for token in single):
+        return {}
+    tokens = {*single, *("".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"])}
+    as_bytes = lambda token: bytes(map(to_byte.__getitem__, token.removesuffix(WORD_END)))
+    return {as_bytes(t) + b" " * t.endswith(WORD_END): ids[t] for t in tokens}
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that treats words apart from each other.
 
     The tokenizer drops white space and never joins letters with punctuation, so
-    the ids of a text are those of its words. Each word goes to the tokenizer once.
+    the ids of a text are those of its words. Each word is encoded once. Words of
+    Latin letters and punctuation, which need no normalising, are merged by the
+    ranks of the vocabulary; all others go to the tokenizer itself.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        ranks = word_ranks(definition)
+        self._merge = ranks and tiktoken.Encoding(
+            "words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
         self._ids = WordCache(self._encode)
 
     def _encode(self, word: bytes) -> bytes:
-        if word.isalpha():  # of ASCII letters only, in lower case: the model needs no normalising
-            ids = [token.id for token in self._tokenizer.model.tokenize(word.decode())]
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the stop is a word of its own
+            return self._ids[word[:-1]] + self._ids[word[-1:]]
+        text = word.decode()
+        plain = self._merge and PLAIN_WORD.fullmatch(text.lower())
+        if plain:
+            ids = self._merge("".join(f"{part} " for part in plain.groups() if part))
         else:
-            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text in ``dtype``; none for a null or empty text."""
-        words = LAST_STOP.sub(rb" \1", (text or "").encode().lower().replace(b"\n", b" ")).split(b" ")
-        return b"".join(map(self._ids.__getitem__, words))
+        return b"".join(map(self._ids.__getitem__, (text or "").encode().lower().split()))
 
 
 @cache

@@ -67,7 +67,8 @@ def _search_block(k: int, seed: int):
                 size = np.linalg.norm(vector)
                 rows = collision_candidates(ordered, order, (vector / size) @ lines, wanted)
                 rows = rows[ids[rows] != query_id]
-                scores = vectors[rows] @ vector / (sizes[rows] * size)
+                # Summed row by row, so that equal vectors get equal scores and their ids decide.
+                scores = (vectors[rows] * vector).sum(axis=1) / (sizes[rows] * size)
                 best = np.lexsort((ids[rows], -scores))[:k]
                 out += zip([query_id] * len(best), ids[rows][best], scores[best])
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
