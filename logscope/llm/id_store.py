@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import json
 import re
-import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -89,12 +89,13 @@ class WordEncoder:
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the stop is a word of its own
             return self._ids[word[:-1]] + self._ids[word[-1:]]
         text = word.decode()
-        plain = self._merge and PLAIN_WORD.fullmatch(text.lower())
-        if plain:
+        if self._merge and word.isalpha():  # ASCII letters alone
+            ids = self._merge(text + " ")
+        elif self._merge and (plain := PLAIN_WORD.fullmatch(text.lower())):
             ids = self._merge("".join(f"{part} " for part in plain.groups() if part))
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+        return array(self.dtype.char, ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text in ``dtype``; none for a null or empty text."""
