@@ -22,6 +22,7 @@ from logscope.operators import (
     filling,
     incidents as inc,
     inference,
+    known_failures,
     matching,
     overview,
     parsing,
@@ -31,7 +32,7 @@ from logscope.operators import (
     vectors,
 )
 from logscope.operators.prompts import SYSTEM_PROMPT, question_prompt
-from logscope.plans import answers, indexes, ingest, report
+from logscope.plans import answers, indexes, ingest, report, text_search
 from logscope.session import new_output_dir
 from logscope.sources import archives, incidents as inc_source, log_lines as lines
 
@@ -354,6 +355,46 @@ def historical_context(spark: SparkSession, d: str) -> DataFrame:
     return evidence.historical_context(turns, KEYS, hits, inc.incident_metadata(incidents))
 
 
+# Failures set against past incidents ----------------------------------------
+
+
+def _all_logs(spark: SparkSession, d: str) -> DataFrame:
+    return tables.logs(spark, d, cap=None)
+
+
+def incident_signature_matches(spark: SparkSession, d: str) -> DataFrame:
+    """Past incidents whose recorded error is failing again."""
+    return known_failures.incident_signature_matches(_all_logs(spark, d), _incidents(spark, d))
+
+
+def recommend_fixes_by_window(spark: SparkSession, d: str) -> DataFrame:
+    """Steps that resolved the failures of each correlated window before."""
+    return known_failures.recommend_fixes_by_window(_all_logs(spark, d), _incidents(spark, d))
+
+
+def component_failure_bursts(spark: SparkSession, d: str) -> DataFrame:
+    """Minutes in which a component fails far more often than is usual for it."""
+    return known_failures.component_failure_bursts(_all_logs(spark, d))
+
+
+def search_incidents_by_text(spark: SparkSession, d: str) -> DataFrame:
+    """The 4 past incidents closest in meaning to every question and to the top failures."""
+    root = new_output_dir(spark, "incident-text-index")
+    return text_search.search_incidents_by_text(
+        _turns(spark, d), _all_logs(spark, d), _incidents(spark, d), inference.TermCountEmbedder(), root
+    )
+
+
+def semantic_log_search(spark: SparkSession, d: str) -> DataFrame:
+    """The 40 log messages closest in meaning to every question."""
+    return text_search.semantic_log_search(_turns(spark, d), _all_logs(spark, d), inference.TermCountEmbedder())
+
+
+def evaluate_incident_retrieval(spark: SparkSession, d: str) -> DataFrame:
+    """Precision, hit rate and reciprocal rank of TF-IDF and embedding search."""
+    return text_search.evaluate_incident_retrieval(_incidents(spark, d), tables.read_table(spark, d, "incident_vectors"))
+
+
 # Chat ----------------------------------------------------------------------
 
 

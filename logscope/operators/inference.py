@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -141,6 +142,20 @@ class HashingEmbedder:
         return out
 
 
+class TermCountEmbedder:
+    """Counts a text's terms in ``dim`` places, chosen by the terms' CRC-32.
+
+    Case doesn't matter. A text without terms gives a zero vector.
+    """
+
+    def __init__(self, dim: int = 384):
+        self.dim = dim
+
+    def __call__(self, texts: Sequence[str]) -> list[list[float]]:
+        places = ([zlib.crc32(t.encode()) % self.dim for t in re.findall(r"\w\w+", (x or "").lower())] for x in texts)
+        return [np.bincount(np.array(p, np.int64), minlength=self.dim).astype(np.float32).tolist() for p in places]
+
+
 def embed_texts(df: DataFrame, text_col: str, embedder: Callable, out_col: str = "embedding") -> DataFrame:
     """Add ``out_col`` (array<float>) by running ``embedder`` over Arrow batches."""
 

@@ -6,7 +6,7 @@ without Spark. The statements live beside the operators they describe; this
 module only collects them. Tests compare the Spark jobs with them.
 """
 
-from logscope.operators import chat, correlation, incidents, matching, overview, parsing, signatures, tfidf
+from logscope.operators import chat, correlation, incidents, known_failures, matching, overview, parsing, signatures, tfidf
 from logscope.plans import report
 
 ORACLE_SQL: dict[str, str] = {
@@ -31,6 +31,9 @@ ORACLE_SQL: dict[str, str] = {
     "errors_matching": matching.ERRORS_MATCHING_SQL,
     "count_errors_matching": matching.COUNT_ERRORS_MATCHING_SQL,
     "affected_after_first": matching.AFFECTED_AFTER_FIRST_SQL,
+    "incident_signature_matches": known_failures.INCIDENT_SIGNATURE_MATCHES_SQL,
+    "recommend_fixes_by_window": known_failures.RECOMMEND_FIXES_BY_WINDOW_SQL,
+    "component_failure_bursts": known_failures.COMPONENT_FAILURE_BURSTS_SQL,
     "log_overview": overview.LOG_OVERVIEW_SQL,
     "severity_distribution": overview.SEVERITY_DISTRIBUTION_SQL,
     "records_per_source": overview.RECORDS_PER_SOURCE_SQL,
