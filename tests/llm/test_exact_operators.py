@@ -139,3 +139,30 @@ def test_secrets_by_pattern_and_by_structure(spark):
         assert [(s.kind, s.start, s.end) for s in row.secrets] == cases.get(row.text, [])
     masked = {r.text for r in secrets.redact_secrets(frame).collect()}
     assert {"é [redacted]' and Token:abc", "to [redacted]", "", None} <= masked
+
+
+def test_merging_by_ranks_gives_the_tokenizers_ids():
+    definition = open(WORDS, encoding="utf-8").read()
+    library, encoder = tokenizers.Tokenizer.from_str(definition), id_store.WordEncoder(definition)
+    library.encode_special_tokens = True
+    tokens = [t.removesuffix("</w>") for t in library.get_vocab() if t.removesuffix("</w>").isascii()]
+    ends = ["", ".", ",", "...", "!?", "'s", "é", "Ü", "7", "ſ", "́", "\x00", "-"]
+    texts = [a + b + ends[i % len(ends)] for i, (a, b) in enumerate(zip(tokens, tokens[::-1]))]
+    for text, found in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == found.ids, text
+
+
+def test_no_ranks_where_merge_rules_are_out_of_order():
+    definition = json.loads(open(WORDS, encoding="utf-8").read())
+    assert id_store.word_ranks(json.dumps(definition))
+    definition["model"]["merges"].reverse()
+    assert not id_store.word_ranks(json.dumps(definition))
+
+
+def test_equal_vectors_tie_by_id(spark):
+    vector = np.random.default_rng(5).standard_normal(37).tolist()
+    vectors = spark.createDataFrame([(i, vector) for i in range(203)], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest_neighbours(vectors, vectors.filter("vec_id in (0, 100)")).collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in rows} == {
+        (q, rank, i) for q, first in ((0, 1), (100, 0)) for rank, i in enumerate(range(first, first + 5), 1)
+    }
