@@ -6,9 +6,10 @@
    pairs are compared a few values at a time. The matches so far give the
    posterior probability that the pair reaches the threshold; below a tolerance
    the pair is dropped.
-3. The n-gram sets of the remaining pairs are compared exactly, the likeliest
-   pairs first. Where verified links join a pair's ends already, it is left out:
-   many copies of a text give links that grow with their number, not its square.
+3. The n-gram sets of all remaining pairs are compared exactly, each pair in one
+   of the buckets that it shares. Every text's links are counted there, and only
+   pairs that connect texts anew are written: many copies of a text give rows that
+   grow with their number, not its square.
 """
 
 from __future__ import annotations
@@ -65,44 +66,62 @@ def fewest_matches(threshold: float, tolerance: float) -> dict[int, int]:
     return out
 
 
-def likely_pairs(values: np.ndarray, threshold: float, tolerance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of rows that survive all comparisons, and their matches."""
-    a, b = np.triu_indices(len(values), 1)
+def likely_pairs(
+    values: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs of rows (a, b) that survive all comparisons."""
     matches = np.zeros(len(a), np.int32)
     for n, fewest in fewest_matches(threshold, tolerance).items():
         part = values[:, n - STEP : n]
         matches += (part[a] == part[b]).sum(axis=1, dtype=np.int32)
         kept = matches >= fewest
         a, b, matches = a[kept], b[kept], matches[kept]
-    return a, b, matches
+    return a, b
 
 
-def jaccard(one: np.ndarray, other: np.ndarray) -> float:
-    """Similarity of two sorted sets."""
-    common = len(np.intersect1d(one, other, assume_unique=True))
-    return common / (len(one) + len(other) - common)
+def own_pairs(buckets: np.ndarray, blocks: np.ndarray, bucket: int, i: int) -> np.ndarray:
+    """Rows after ``i`` whose pair with it belongs to this cell.
 
-
-def connecting_pairs(values: np.ndarray, sets: list[np.ndarray], threshold: float, tolerance: float) -> list[tuple[int, int]]:
-    """Verified pairs of rows that connect all rows which similar pairs connect.
-
-    The likeliest pairs come first. A pair whose rows are connected already needs no verification.
+    Texts can share several buckets, and the smallest one has the pair. A cell of
+    two blocks has the pairs between them; those within a block have their own cell.
     """
-    parent, kept = list(range(len(sets))), []
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    a, b, matches = likely_pairs(values, threshold, tolerance)
-    order = np.argsort(-matches, kind="stable")
-    for i, j in zip(a[order].tolist(), b[order].tolist()):
-        x, y = root(i), root(j)
-        if x != y and jaccard(sets[i], sets[j]) >= threshold:
-            parent[y] = x
-            kept.append((i, j))
-    return kept
+    shared = np.where(buckets[i + 1 :] == buckets[i], buckets[i], np.iinfo(np.int64).max).min(axis=1)
+    own = shared == bucket
+    if blocks[0] >= 0:
+        own &= blocks[i + 1 :] != blocks[i]
+    return np.flatnonzero(own) + i + 1
+
+
+def similar_pairs(
+    values: np.ndarray, buckets: np.ndarray, blocks: np.ndarray, bucket: int, sets: list[np.ndarray],
+    threshold: float, tolerance: float,
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Pairs of rows that connect all rows which similar pairs of the cell connect, and each row's similar pairs."""
+    sizes = np.array([len(s) for s in sets])
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    numbers = None
+    group, links, kept = np.arange(len(sets)), np.zeros(len(sets), np.int64), []
+    for i in range(len(sets) - 1):
+        others = own_pairs(buckets, blocks, bucket, i)
+        others = likely_pairs(values, np.full(len(others), i), others, threshold, tolerance)[1]
+        if not len(others):
+            continue
+        if numbers is None:  # n-grams of the cell, numbered
+            distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+            held = np.zeros(len(distinct), bool)
+        mine = numbers[offsets[i] : offsets[i + 1]]
+        held[mine] = True
+        common = np.array([np.count_nonzero(held[numbers[offsets[j] : offsets[j + 1]]]) for j in others.tolist()])
+        held[mine] = False
+        others = others[common / (sizes[i] + sizes[others] - common) >= threshold]
+        links[i] += len(others)
+        links[others] += 1
+        joined, at = np.unique(group[others], return_index=True)
+        new = joined != group[i]
+        kept += [(i, j) for j in others[at[new]].tolist()]
+        if new.any():
+            group[np.isin(group, joined[new])] = group[i]
+    return kept, links
 
 
 def _sketches(documents: DataFrame, key: str, text: str, width: int) -> DataFrame:
@@ -129,19 +148,24 @@ def _sketches(documents: DataFrame, key: str, text: str, width: int) -> DataFram
 
 
 def _cells(texts: DataFrame) -> DataFrame:
-    """The members of every bucket with several texts, dealt into cells of at most two blocks."""
+    """The members of every bucket with several texts, dealt into cells of at most two blocks.
+
+    ``block`` is a member's block in a cell of two, and -1 in a cell of one.
+    """
     members = texts.select("id", F.explode("buckets").alias("bucket"))
     shared = (
         members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"))
         .filter("size > 1")
-        .groupBy("size", "sum").agg(F.min("bucket").alias("bucket"))  # buckets with the same members count once
+        .groupBy("size", "sum").agg(F.min("bucket").alias("bucket"))  # of buckets with the same members the smallest
         .select("bucket", F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("blocks"))
     )
     own = F.pmod(F.xxhash64("id", "bucket"), "blocks").cast("int")
     return (
         members.join(shared, "bucket").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+        .select(
+            "id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "bucket",
+            F.when(F.col("own") != F.col("other"), F.col("own")).otherwise(-1).alias("block"))
     )
 
 
@@ -157,18 +181,21 @@ def _ngram_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
 
 def _links(cells: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Verified pairs (a, b) that connect the similar texts of each cell."""
+    """Verified pairs (a, b) that connect the similar texts of each cell, and rows without b: a's number of links there."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, values, ngrams in sorted_groups(batches):
+        for _, ids, bucket, blocks, buckets, values, ngrams in sorted_groups(batches):
             values = np.frombuffer(b"".join(values), np.uint32).reshape(-1, VALUES)
             sets = [np.frombuffer(s, np.uint64) for s in ngrams]
-            found = [sorted((ids[i], ids[j])) for i, j in connecting_pairs(values, sets, threshold, tolerance)]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+            found, links = similar_pairs(values, np.stack(buckets), blocks, bucket[0], sets, threshold, tolerance)
+            rows = [(*sorted((ids[i], ids[j])), None) for i, j in found]
+            rows += [(ids[i], None, links[i]) for i in np.flatnonzero(links).tolist()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], schema=schema)
 
-    dealt = cells.select("cell", "id", "values", "ngrams").repartition("cell").sortWithinPartitions("cell", "id")
-    return written(dealt.mapInArrow(pairs, "a long, b long").distinct(), "similar")
+    dealt = cells.select("cell", "id", "bucket", "block", "buckets", "values", "ngrams").repartition("cell").sortWithinPartitions("cell", "id")
+    return written(dealt.mapInArrow(pairs, "a long, b long, links long"), "similar")
 
 
 def similar_text_classes(
@@ -181,9 +208,8 @@ def similar_text_classes(
 ) -> DataFrame:
     """Each document's class of similar texts: the key, ``class_id`` and ``n_links``.
 
-    The class is named by its smallest key. ``n_links`` counts the verified links
-    of the document's n-gram set to different ones; links that follow from others
-    aren't counted. Texts without words (null ones too) are like no other. There
+    The class is named by its smallest key. ``n_links`` counts the different
+    n-gram sets that are similar to the document's own; equal sets count once. Texts without words (null ones too) are like no other. There
     is one row for each key, so repeated rows come once. Where a key comes with
     different texts, equal texts still join it, and one of its texts is compared. Rows with a null key take no part.
     """
@@ -198,11 +224,11 @@ def similar_text_classes(
     sets = _ngram_sets(
         documents.select(F.col(key_column).alias("id"), F.col(text_column).alias("text")), cells.select("id").distinct(), width
     )
-    links = _links(cells.join(texts.select("id", "values").join(sets, "id"), "id"), threshold, tolerance)
+    links = _links(cells.join(texts.select("id", "values", "buckets").join(sets, "id"), "id"), threshold, tolerance)
 
     same = worded.join(firsts, "whole").select("id", "first").distinct()
-    classes = connected_components(links.union(same.filter("id != first")))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
+    classes = connected_components(links.filter("b is not null").select("a", "b").union(same.filter("id != first")))
+    degrees = links.filter("b is null").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("n_links"))
     counts = same.join(degrees, "first").groupBy("id").agg(F.sum("n_links").alias("n_links"))
     return (
         sketches.select("id").distinct()
