@@ -29,23 +29,35 @@ UNITS = frozenset(
     "s sec seconds min minutes h hours days weeks months years usd eur dollars euros cents "
     "percent mph kmh kwh kw w v hz c f".split()
 )
+# Capitalised words that aren't names. Words that can be a name or a label (a, i, may, will) are left out.
+COMMON_WORDS = frozenset(
+    "the an this that these those he she it we they you his her its our their your my "
+    "how what when where which who whose whom why if then there here and but or so as at by for from in into of on "
+    "to with without after before during while until since because although though once each every all both some "
+    "any many much most more no not none one two three four five six seven eight nine ten is are was were do does did "
+    "has have had can could should would must let given find also only however now today later next first second "
+    "finally suppose assume calculate determine compute".split()
+)
 PLACEHOLDERS = {"number": np.uint64(1), "unit": np.uint64(2), "name": np.uint64(3)}
 BYTES = [chr(i) if i < 128 else "" for i in range(256)]
 UPPER, DIGIT = (np.array([f(c) for c in BYTES]) for f in (str.isupper, str.isdigit))
-SENTENCE_END = np.array([c in tuple(".!?:\n") for c in BYTES])
 LOWER = np.array([ord(c.lower()) if c else i for i, c in enumerate(BYTES)], np.uint8)
 
 
-def _unit_hashes() -> np.ndarray:
-    data = text_bytes(" ".join(sorted(UNITS)))
+def _hashes_of(words: frozenset[str]) -> np.ndarray:
+    data = text_bytes(" ".join(sorted(words)))
     return span_hashes(data, *word_spans(data))
 
 
+UNIT_HASHES, COMMON_HASHES = _hashes_of(UNITS), _hashes_of(COMMON_WORDS)
+
+
 def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's template value, which words are in slots, and a hash of each word.
 
     A number starts with a digit, a unit follows a number, and a name is a
-    capitalised word within a sentence.
+    capitalised word that isn't a common one. Where it stands doesn't matter, as
+    names often begin a sentence, and a copy can have other punctuation before it.
     """
     data = text_bytes(text)
     starts, ends = word_spans(data)
@@ -53,10 +65,9 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(hashes):
         return hashes, np.zeros(0, bool), hashes
     number = DIGIT[data[starts]]
-    unit = np.isin(hashes, _unit_hashes()) & np.concatenate([[False], number[:-1]]) & ~number
-    within = np.concatenate([[False], ~SENTENCE_END[data[ends[:-1]]]])
+    unit = np.isin(hashes, UNIT_HASHES) & np.concatenate([[False], number[:-1]]) & ~number
     shouted = UPPER[data[ends - 1]] & (ends - starts > 1)
-    name = UPPER[data[starts]] & within & ~shouted
+    name = UPPER[data[starts]] & ~shouted & ~np.isin(hashes, COMMON_HASHES)
     out = np.where(name, PLACEHOLDERS["name"], hashes)
     out = np.where(unit, PLACEHOLDERS["unit"], np.where(number, PLACEHOLDERS["number"], out))
     return out, number | unit | name, hashes
