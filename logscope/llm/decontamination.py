@@ -3,8 +3,9 @@
 Numbers, names and units become typed placeholders, so a question and its
 re-parameterised copies have the same template. Windows of template words are
 joined by their hashes. Matches that keep the same distance between document and
-question are one occurrence, and there each value of the question must stand for
-one value in the document, or the likeness is by chance.
+question are one occurrence. There each value of the question stands for one
+value in the document, and windows with another one don't count. Different
+values can become the same one, but if nearly all do, the likeness is by chance.
 
 Of a document's windows only those leave the scan that pass a Bloom filter of
 the benchmark's windows. The filter has a fixed size, however large the
@@ -13,6 +14,8 @@ benchmark is; with more windows it only lets more through to the join.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +26,7 @@ from logscope.llm.text import prepare, span_hashes, text_bytes, window_hashes, w
 WINDOW_WORDS = 8
 MIN_COVERAGE = 0.5     # share of a question's windows that one document must hold
 MIN_PLAIN_WORDS = 4    # words of a window that aren't placeholders
+COLLAPSED = 0.75       # share of at least three changed values that can't all have become the same one
 FILTER_BITS = 24       # the Bloom filter has two to this power bits
 UNITS = frozenset(
     "km m cm mm mi miles meters metres kg g mg lb lbs pounds tons l ml liters litres gallons "
@@ -107,6 +111,36 @@ def _windows_udf(width: int, passes=None):
     return windows
 
 
+def consistent_windows(windows: list[dict]) -> tuple[list[int], bool]:
+    """Places of an occurrence's windows whose slots agree, and whether a value in them was changed.
+
+    Each value of the question stands for the document's value that it meets in
+    most places; if several do, for itself or else for the smallest.
+    """
+    met = {(s["place"], s["item"], s["document"]) for w in windows for s in w["slots"]}
+    votes = Counter((item, document) for _, item, document in met)
+    stands_for: dict[int, int] = {}
+    for item, document in sorted(votes, key=lambda pair: (-votes[pair], pair[0] != pair[1], pair)):
+        stands_for.setdefault(item, document)
+    changed = Counter(document for item, document in stands_for.items() if item != document)
+    if changed and max(changed.values()) >= max(3, COLLAPSED * changed.total()):
+        return [], False
+    kept = [w for w in windows if all(stands_for[s["item"]] == s["document"] for s in w["slots"])]
+    return sorted({w["at"] for w in kept}), any(s["item"] != s["document"] for w in kept for s in w["slots"])
+
+
+def _consistent_udf():
+    """The consistent windows of each occurrence."""
+    kind = pa.struct([("places", pa.list_(pa.int32())), ("changed", pa.bool_())])
+
+    @F.arrow_udf("struct<places:array<int>, changed:boolean>")
+    def consistent(occurrences: pa.Array) -> pa.Array:
+        found = [consistent_windows(windows) for windows in occurrences.to_pylist()]
+        return pa.array([{"places": places, "changed": changed} for places, changed in found], kind)
+
+    return consistent
+
+
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
     """A bit for each value that the highest bits of the hashes take, as 64-bit words."""
     bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
@@ -157,17 +191,15 @@ def find_benchmark_leaks(
         .select("document", F.explode(_windows_udf(width, passes)("text")).alias("w"))
         .select("document", "w.hash", "w.at", "w.slots")
     )
-    same_value = F.zip_with("slots", "item_slots", lambda a, b: F.struct(b["value"].alias("item"), a["value"].alias("document")))
+    slots = F.zip_with("slots", "item_slots", lambda a, b: F.struct(
+        (F.col("item_at") + b["offset"]).alias("place"), b["value"].alias("item"), a["value"].alias("document")))
     sizes = items.groupBy("item", "version").agg(F.count_distinct("item_at").alias("windows"))
-    pairs = F.array_distinct(F.flatten(F.collect_set("values")))  # a question's slots at most
-    distinct = lambda name: F.size(F.array_distinct(F.transform("pairs", lambda p: p[name])))
     occurrences = (
         found.join(items, "hash")
-        .withColumn("values", same_value)
         .groupBy("document", "item", "version", (F.col("at") - F.col("item_at")).alias("distance"))
-        .agg(F.collect_set("item_at").alias("places"), pairs.alias("pairs"))
-        .filter((distinct("item") == F.size("pairs")) & (distinct("document") == F.size("pairs")))
-        .withColumn("changed", F.exists("pairs", lambda p: p["item"] != p["document"]))
+        .agg(F.collect_set(F.struct(F.col("item_at").alias("at"), slots.alias("slots"))).alias("w"))  # a question's windows at most
+        .select("document", "item", "version", _consistent_udf()("w").alias("c")).select("document", "item", "version", "c.*")
+        .filter(F.size("places") > 0)
     )
     return (
         occurrences.groupBy("document", "item", "version")
