@@ -26,10 +26,16 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-PEM_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+PEM_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[^-]|-(?!----))+)-----END \1-----")
+# In JSON and source code line breaks are escaped, and a string can go on in the next one.
+ESCAPED_BREAK = re.compile(r"\\+[nr]")
+STRING_JOINT = re.compile(r"""["']\s*[+.,\\]?\s*["']""")
+PEM_HEADER = re.compile(r"^[ \t]*[A-Za-z][A-Za-z0-9-]*:.*$", re.MULTILINE)
 # Base64 of a DER sequence starts with M, that of an OpenSSH private key with its magic word.
 KEY_RUN = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9+/]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{38,}={0,2}")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+# Object ids of password-based encryption, as they begin in DER: PKCS #5 and PKCS #12.
+ENCRYPTION_IDS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 KINDS = ("assign", "access", "hex", "key", "signed")  # order of spans that start together
 BASE_KINDS = KINDS[:3]
@@ -68,6 +74,21 @@ def is_der_key(data: bytes) -> bool:
         return False
 
 
+def is_encrypted_der_key(data: bytes) -> bool:
+    """True for a DER sequence of a password-based encryption method and the bytes encrypted with it."""
+    try:
+        at, end = der_length(data, 0)
+        method, content = der_length(data, at)
+        name, name_end = der_length(data, method)
+        return (
+            data[0] == data[at] == 0x30 and end == len(data) and data[method] == 0x06 and name_end <= content
+            and data[name:name_end].startswith(ENCRYPTION_IDS)
+            and data[content] == 0x04 and der_length(data, content)[1] == end
+        )
+    except (ValueError, IndexError):
+        return False
+
+
 def is_openssh_key(data: bytes) -> bool:
     """True when the three length-prefixed names after the magic word fit the data."""
     at = len(OPENSSH_MAGIC)
@@ -79,8 +100,8 @@ def is_openssh_key(data: bytes) -> bool:
 
 
 def is_key(data: bytes) -> bool:
-    """True for the bytes of a private key in one of the two encodings."""
-    return is_der_key(data) or is_openssh_key(data)
+    """True for the bytes of a private key in one of the encodings."""
+    return is_der_key(data) or is_encrypted_der_key(data) or is_openssh_key(data)
 
 
 def from_base64(text: str) -> bytes:
@@ -92,6 +113,18 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
+def is_pem_key(body: str) -> bool:
+    """True when the text between a PEM block's marks holds a key.
+
+    Where its headers say that it is encrypted as a whole, no structure is left
+    but the length, a multiple of the cipher's blocks.
+    """
+    body = STRING_JOINT.sub("", ESCAPED_BREAK.sub("\n", body))
+    headers = "".join(PEM_HEADER.findall(body))
+    data = from_base64(PEM_HEADER.sub("", body).strip("\"'\\ \t\r\n"))
+    return is_key(data) or ("ENCRYPTED" in headers and len(data) >= 16 and len(data) % 8 == 0)
+
+
 def is_signed_token(text: str) -> bool:
     """True when the first part is a JSON object with an ``alg`` and the second one JSON too."""
     header, payload, _ = text.split(".")
@@ -111,7 +144,7 @@ def spans_of(text: str | None) -> list[tuple[int, int, str, int]]:
     found += [(m.start(), "hex", m.end()) for m in runs]
     keys = {(m.start(), m.end()) for m in runs if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))}
     if "PRIVATE KEY-----" in text:
-        keys |= {(m.start(), m.end()) for m in PEM_BLOCK.finditer(text) if is_key(from_base64(m[2]))}
+        keys |= {(m.start(), m.end()) for m in PEM_BLOCK.finditer(text) if is_pem_key(m[2])}
     keys |= {(m.start(), m.end()) for m in KEY_RUN.finditer(text) if is_key(from_base64(m[0]))}
     found += [(start, "key", end) for start, end in keys]
     found += [(m.start(), "signed", m.end()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]

@@ -118,6 +118,30 @@ def der(tag: int, content: bytes) -> bytes:
     return bytes([tag]) + (bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2, "big")) + content
 
 
+def test_private_keys_in_strings_and_encrypted_ones_are_found():
+    # All keys are made up for the test: their structure is right, their content is filler.
+    der = lambda tag, *parts: bytes([tag, 0x82]) + len(b"".join(parts)).to_bytes(2, "big") + b"".join(parts)
+    plain = der(0x30, b"\x02\x01\x00", der(0x02, b"\x11" * 90), der(0x02, b"\x22" * 90))
+    method = der(0x30, b"\x06\x09" + bytes.fromhex("2a864886f70d01050d"), der(0x30, b"\x05\x00"))
+    digest = der(0x30, der(0x30, b"\x06\x05" + bytes.fromhex("2b0e03021a")), der(0x04, b"\x33" * 96))
+    lines = lambda data: base64.encodebytes(data).decode().replace("\n", "").replace("=", "") + "=" * (-len(data) % 3)
+    wrapped = lambda data: "\n".join(lines(data)[i : i + 64] for i in range(0, len(lines(data)), 64))
+    pem = lambda kind, body: f"-----BEGIN {kind}PRIVATE KEY-----\n{body}\n-----END {kind}PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    keys = [
+        json.dumps(pem("", wrapped(plain)))[1:-1],
+        json.dumps(json.dumps(pem("", wrapped(plain)))[1:-1])[1:-1],
+        pem("", wrapped(plain)).replace("\n", '\\n" +\n    "'),
+        pem("RSA ", headers + wrapped(b"\x9c" * 160)),
+        json.dumps(pem("RSA ", headers + wrapped(b"\x9c" * 160)))[1:-1],
+        pem("ENCRYPTED ", wrapped(der(0x30, method, der(0x04, b"\x33" * 96)))),
+    ]
+    for key in keys:
+        spans = secrets.spans_of(f'{{"key": "{key}"}}')
+        assert (9, secrets.KINDS.index("key"), "key", 9 + len(key)) in spans
+    assert not [s for text in (pem("", "not a key"), pem("", wrapped(digest))) for s in secrets.spans_of(text) if s[2] == "key"]
+
+
 def test_secrets_by_pattern_and_by_structure(spark):
     # All credentials here are made up for the test.
     key = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([i + 1]) * 60) for i in range(4)))
