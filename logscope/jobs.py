@@ -177,7 +177,7 @@ def signature_daily_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def signature_source_onsets(spark: SparkSession, d: str) -> DataFrame:
     """Where each failure signature started: first time per source file."""
-    return signatures.signature_source_onsets(tables.logs(spark, d))
+    return signatures.signature_source_onsets(_all_logs(spark, d))
 
 
 def errors_matching(spark: SparkSession, d: str) -> DataFrame:

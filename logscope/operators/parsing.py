@@ -261,6 +261,7 @@ WITH scanned AS (
 INGEST_LOG_FILES_SQL = LOGS_SQL + "SELECT * FROM logs"
 DROP_BLANK_LINES_SQL = LOGS_SQL + "SELECT source_file, source_rank, source_path, line_no, raw_line FROM nonblank"
 SCAN_LOG_FILES_SQL = LOGS_SQL + "SELECT * FROM scanned"
+ALL_LOGS_SQL = LOGS_SQL.replace(" WHERE line_no <= 50000", "")
 CAP_LINES_PER_SOURCE_SQL = LOGS_SQL + "SELECT * FROM scanned WHERE line_no <= 50000"
 PARSE_LOG_LINES_SQL = LOGS_SQL + """SELECT source_file, source_rank, source_path, line_no, raw_line, _ts AS timestamp,
     log_source, component, host, trace_id, order_id, severity, message FROM parsed"""

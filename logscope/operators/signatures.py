@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logscope import config
 from logscope.functions import columns as C
-from logscope.operators.parsing import LOGS_SQL
+from logscope.operators.parsing import ALL_LOGS_SQL, LOGS_SQL
 
 EVENT_COLUMNS = [
     "source_path",
@@ -160,7 +160,7 @@ SELECT component, signature, count(*) AS failures FROM signed GROUP BY component
 SIGNATURE_DAILY_COUNTS_SQL = LOGS_SQL + _SQL_SIGNATURES + """
 SELECT signature, CAST(timestamp AS DATE) AS day, count(*) AS failures FROM signed
 WHERE timestamp IS NOT NULL GROUP BY signature, day"""
-SIGNATURE_SOURCE_ONSETS_SQL = LOGS_SQL + _SQL_SIGNATURES + """
+SIGNATURE_SOURCE_ONSETS_SQL = ALL_LOGS_SQL + _SQL_SIGNATURES + """
 , per_source AS (
     SELECT signature, source_file, min(timestamp) AS first_failure, count(*) AS failures
     FROM signed GROUP BY signature, source_file

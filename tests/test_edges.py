@@ -32,6 +32,13 @@ def test_long_files_are_kept_whole_unless_a_cap_is_given(spark):
     assert ingest.ingest_raw_lines(lines, cap=50_000).count() == 50_000
 
 
+def test_signature_onsets_count_failures_late_in_long_files(spark, tmp_path):
+    rows = [("/long", "application.log", 0, n, f"2026-05-04T10:00:00Z [ERROR] service=press host=h belt {name} stopped", None)
+            for n, name in ((1, "early"), (50_001, "early"), (50_002, "late"))]
+    spark.createDataFrame(rows, LINES).write.parquet(str(tmp_path / "log_lines.parquet"))
+    assert sorted(r.failures for r in jobs.signature_source_onsets(spark, str(tmp_path)).collect()) == [1, 2]
+
+
 def _logs(spark):
     return ingest.ingest_raw_lines(lines_df(spark, [
         (i, f"2026-05-04T10:0{i % 3}:00Z [{'ERROR' if i % 2 else 'INFO'}] service=press{i % 2} host=h belt number {i} stopped")
