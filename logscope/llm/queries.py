@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logscope.llm import (
     byte_bpe,
+    clustering,
     decontamination,
     id_store,
     neighbours,
@@ -112,3 +113,12 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of tokens under a unigram vocabulary."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return token_counts.count_tokens(documents, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_tokens")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster, its distance from the centroid and how tight the clusters are."""
+    found = clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
