@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.llm import (
+    alignment,
     byte_bpe,
     clustering,
     decontamination,
@@ -122,3 +123,12 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document, and how usual its pairs of tokens are."""
+    documents, index = alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.add_link_scores(documents.withColumn("groups_sha256", digest).drop("groups"), index)
