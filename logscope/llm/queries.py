@@ -20,6 +20,7 @@ from logscope.llm import (
     neighbours,
     quality,
     repeated_passages,
+    repeated_strings,
     secrets,
     similar_texts,
     token_counts,
@@ -132,3 +133,15 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return alignment.add_link_scores(documents.withColumn("groups_sha256", digest).drop("groups"), index)
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes from earlier in the corpus, and a digest of the rest."""
+    found = repeated_strings.remove_repeated_strings(read_table(spark, tables_dir, "documents"))
+    length = lambda run: run["end"].cast("long") - run["start"]
+    return found.select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + length(run)).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
