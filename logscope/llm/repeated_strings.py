@@ -26,7 +26,7 @@ LENGTH = 100             # bytes of a repeated string
 SEED = 20                # bytes that decide where a string is represented
 BEFORE = LENGTH - SEED   # most bytes of a string before that place
 BLOCK_BYTES = 1 << 22    # text that is sampled at a time
-PART_SUFFIXES = 400_000  # suffixes that are sorted at a time
+PART_SUFFIXES = 120_000  # suffixes that are sorted at a time
 PLACE_BITS = 23          # enough for the places in a block
 NOTHING = np.uint8(255)  # fills rows of bytes, as UTF-8 has no such byte
 _PRIME = 0x9E3779B97F4A7C15
@@ -38,12 +38,13 @@ RANGE = np.dtype([("document", "<i4"), ("start", "<i4"), ("end", "<i4")])
 
 def seed_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``SEED`` bytes from each place on."""
-    power, sums = 1, {1: data.astype(np.uint64) + np.uint64(1)}
+    power = lambda width: np.uint64(pow(_PRIME, width, 1 << 64))
+    sums = data.astype(np.uint64) + np.uint64(1)
     for width in (1, 2, 4, 8):
-        power = pow(_PRIME, width, 1 << 64)
-        half = sums[width]
-        sums[2 * width] = half[:-width] * np.uint64(power) + half[width:]
-    return mix(sums[16][: len(data) - SEED + 1] * np.uint64(pow(_PRIME, 4, 1 << 64)) + sums[4][16:])
+        sums = sums[:-width] * power(width) + sums[width:]
+        if width == 2:
+            last = sums[16:]
+    return mix(sums[: len(data) - SEED + 1] * power(4) + last)
 
 
 def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
