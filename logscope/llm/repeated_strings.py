@@ -7,12 +7,13 @@
 2. They are dealt out by their first bytes and sorted. With the lengths of common
    prefixes, one scan with a stack finds all intervals of the common-prefix tree.
 3. The occurrences in an interval are told apart by the bytes to their left, again
-   as intervals. Each such group is a maximal repeat with all its occurrences; all
-   but the earliest lose the strings that it covers.
+   as intervals. Each such group is a maximal repeat with its occurrences; all but
+   the earliest lose the strings that it covers.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,23 +119,41 @@ def _shared(a: int, b: int, width: int) -> int:
 
 
 def maximal_repeats(
-    common: np.ndarray, befores: list[bytes], lefts: list[int]
+    common: np.ndarray, befores: list[bytes], lefts: list[int], times: list[int]
 ) -> Iterator[tuple[int, int, list[int]]]:
-    """Maximal repeats of ``LENGTH`` bytes and more: bytes before the place, bytes from it on, and all occurrences.
+    """Maximal repeats of ``LENGTH`` bytes and more: bytes before the place, bytes from it on, and the occurrences.
 
     ``common`` holds the common prefixes of neighbours in the suffix array;
-    ``befores`` the bytes before each suffix, nearest first, of which ``lefts`` count.
+    ``befores`` the bytes before each suffix, nearest first, of which ``lefts``
+    count; ``times`` their order in the corpus. Intervals come from the inside out.
+    An occurrence that shares all that it has with an earlier one is left to it
+    further out, so that many copies don't come again in every interval around them.
     """
     numbers: dict[int, int] = {}
+    standing: list[int] = []
+    seen = 0
     for first, last, right in intervals(common.tolist(), SEED):
-        members = sorted(range(first, last + 1), key=befores.__getitem__)
+        standing.extend(range(seen, last + 1))
+        seen = last + 1
+        mine = bisect_left(standing, first)
+        members = sorted(standing[mine:], key=befores.__getitem__)
         for i in members:
             if i not in numbers:
                 numbers[i] = int.from_bytes(befores[i])
         before = [
             min(_shared(numbers[i], numbers[j], BEFORE), lefts[i], lefts[j]) for i, j in zip(members, members[1:])]
+        covered, group, reached = set(), [], 0
         for start, end, left in intervals(before, LENGTH - right):
-            yield left, right, members[start : end + 1]
+            group.extend(range(reached, end + 1))
+            reached = end + 1
+            at = bisect_left(group, start)
+            occurrences = [members[j] for j in group[at:]]
+            yield left, right, occurrences
+            earliest = min(group[at:], key=lambda j: times[members[j]])
+            covered.update(i for i in occurrences if left >= lefts[i] and i != members[earliest])
+            group[at:] = [earliest]
+        if covered:
+            standing[mine:] = [i for i in standing[mine:] if i not in covered]
 
 
 def repeated_ranges(rows: np.ndarray, suffixes: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -161,7 +180,7 @@ def repeated_ranges(rows: np.ndarray, suffixes: np.ndarray, order: np.ndarray) -
     befores = [nearest_first[i : i + BEFORE] for i in range(0, len(nearest_first), BEFORE)]
     times = order.tolist()
     places, starts, ends = [], [], []
-    for left, right, members in maximal_repeats(common, befores, suffixes["left"].tolist()):
+    for left, right, members in maximal_repeats(common, befores, suffixes["left"].tolist(), times):
         earliest = min(map(times.__getitem__, members))
         for i in members:
             if times[i] > earliest:
@@ -203,7 +222,8 @@ def _block_parts(texts: list[tuple[int, int, int, bytes]], parts: int) -> Iterat
     # Copies within the block are settled here, so that a text with many copies doesn't gather in one part.
     outside = np.ascontiguousarray(rows[:, :8]).view("<u8")[:, 0] + np.ascontiguousarray(rows[:, -8:]).view("<u8")[:, 0]
     later = later_copies(rows, suffixes, _order(ids, hashes, suffixes), mix(seeds + outside))
-    part = ((seeds >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    spread = mix(seeds ^ np.uint64(_PRIME))  # the chosen places have small hashes
+    part = ((spread >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(parts + 1))
     for number in np.unique(part).tolist():
