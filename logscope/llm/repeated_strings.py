@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from logscope.llm.text import mix, prepare, sorted_groups
 
 LENGTH = 100             # bytes of a repeated string
-SEED = 20                # bytes that decide where a string is represented
+SEED = 16                # bytes that decide where a string is represented
 BEFORE = LENGTH - SEED   # most bytes of a string before that place
 BLOCK_BYTES = 1 << 22    # text that is sampled at a time
 PART_SUFFIXES = 120_000  # suffixes that are sorted at a time
 PLACE_BITS = 23          # enough for the places in a block
 NOTHING = np.uint8(255)  # fills rows of bytes, as UTF-8 has no such byte
+_PACKER = pa.Codec("zstd", compression_level=6)
 _PRIME = 0x9E3779B97F4A7C15
 
 PART_DDL = "part int, ids binary, hashes binary, suffixes binary, bytes binary, size int, found binary"
@@ -37,15 +38,25 @@ SUFFIX = np.dtype([("document", "<i4"), ("at", "<i4"), ("left", "u1"), ("right",
 RANGE = np.dtype([("document", "<i4"), ("start", "<i4"), ("end", "<i4")])
 
 
+def shrunk(data: bytes) -> bytes:
+    """The bytes as they are shuffled."""
+    return _PACKER.compress(data, asbytes=True)
+
+
+def restored(data: bytes, size: int) -> bytes:
+    """The ``size`` bytes that were shrunk."""
+    return _PACKER.decompress(data, int(size), asbytes=True) if size else b""
+
+
 def seed_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``SEED`` bytes from each place on."""
     power = lambda width: np.uint64(pow(_PRIME, width, 1 << 64))
     sums = data.astype(np.uint64) + np.uint64(1)
-    for width in (1, 2, 4, 8):
+    width = 1
+    while width < SEED:  # a power of two
         sums = sums[:-width] * power(width) + sums[width:]
-        if width == 2:
-            last = sums[16:]
-    return mix(sums[: len(data) - SEED + 1] * power(4) + last)
+        width *= 2
+    return mix(sums)
 
 
 def least_ahead(values: np.ndarray, width: int) -> np.ndarray:
@@ -158,7 +169,7 @@ def maximal_repeats(
 
 def repeated_ranges(rows: np.ndarray, suffixes: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Ranges of bytes in the suffixes' documents that are covered by strings which start earlier in ``order``."""
-    words = np.ascontiguousarray(rows[:, BEFORE : BEFORE + 16]).view("<u8")
+    words = np.ascontiguousarray(rows[:, BEFORE : BEFORE + SEED]).view("<u8")
     seeds = mix(words[:, 0] * np.uint64(_PRIME) + words[:, 1])
     _, group, sizes = np.unique(seeds, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(sizes[group] > 1)  # the others have no partner
@@ -238,7 +249,7 @@ def _block_parts(texts: list[tuple[int, int, int, bytes]], parts: int) -> Iterat
         mine = mine[~later[mine]]
         content = rows[mine][held[mine]].tobytes()
         yield (number, ids[documents].tobytes(), hashes[documents].tobytes(), kept.tobytes(),
-               pa.compress(content, "zstd", asbytes=True), len(content), ranges.tobytes())
+               shrunk(content), len(content), ranges.tobytes())
 
 
 def _suffixes(documents: DataFrame, parts: int) -> DataFrame:
@@ -287,7 +298,7 @@ def _ranges(packed: DataFrame) -> DataFrame:
             held = _held(suffixes["left"], suffixes["right"])
             rows = np.full(held.shape, NOTHING)
             rows[held] = np.frombuffer(b"".join(
-                pa.decompress(c, int(size), "zstd", asbytes=True) for c, size in zip(content, sizes)), np.uint8)
+                restored(c, size) for c, size in zip(content, sizes)), np.uint8)
             ranges = np.concatenate([*found, repeated_ranges(rows, suffixes, _order(ids, hashes, suffixes))])
             if not len(ranges):
                 continue
@@ -327,10 +338,15 @@ def remove_repeated_strings(documents: DataFrame, key_column: str = "doc_id", te
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, round(2 * size / (BEFORE + 2) / PART_SUFFIXES))  # there are about two places in BEFORE + 2 bytes
 
+    @F.arrow_udf("binary")
+    def shrink(texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(shrunk, texts.to_pylist())), pa.binary())
+
     @F.arrow_udf("struct<removed:array<struct<start:int,end:int>>, kept:binary>")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, sizes: pa.Array, spans: pa.Array) -> pa.Array:
         removed, kept = [], []
-        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+        for packed, size, found in zip(texts.to_pylist(), sizes.to_pylist(), spans.to_pylist()):
+            text = restored(packed, size)
             runs = merged(np.frombuffer(b"".join(found or []), "<i4").reshape(-1, 2)).tolist()
             removed.append([{"start": a, "end": b} for a, b in runs])
             edges = [0, *(edge for run in runs for edge in run), len(text)]
@@ -339,5 +355,6 @@ def remove_repeated_strings(documents: DataFrame, key_column: str = "doc_id", te
         return pa.StructArray.from_arrays([pa.array(removed, kind), pa.array(kept, pa.binary())], ["removed", "kept"])
 
     spans = _ranges(_suffixes(rows.select("id", "hash", "text"), parts)).groupBy("id", "hash").agg(F.collect_list("spans").alias("spans"))
-    return rows.join(spans, ["id", "hash"], "left").withColumn("cut", cut("text", "spans")).select(
-        F.col("key").alias(key_column), F.length("text").cast("long").alias("n_bytes"), "cut.removed", "cut.kept")
+    packed = rows.select("key", "id", "hash", F.length("text").cast("long").alias("n_bytes"), shrink("text").alias("text"))
+    return packed.join(spans, ["id", "hash"], "left").withColumn("cut", cut("text", "n_bytes", "spans")).select(
+        F.col("key").alias(key_column), "n_bytes", "cut.removed", "cut.kept")
