@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope import config
@@ -13,6 +13,7 @@ from logscope.operators.filling import DEFAULT_BUCKET_LINES, bucket_bounds, buck
 from logscope.operators.parsing import cap_lines_per_source, drop_blank_lines, line_times, parse_log_lines
 from logscope.sources.archives import scan_log_archives
 from logscope.sources.log_lines import scan_log_files, union_log_sources
+from logscope.sources.text_files import read_log_text_tree
 
 UNKNOWN_BYTES = 1 << 60  # Spark's estimate for input whose size it can't tell is beyond this
 
@@ -87,6 +88,16 @@ def ingest_log_archives(
     return ingest_raw_lines(scan_log_archives(archives, names), cap=cap, bucket_lines=bucket_lines)
 
 
+def ingest_log_text_files(
+    spark: SparkSession, root: str, names: Sequence[str] = config.LOG_FILES, cap: int | None = None
+) -> DataFrame:
+    """The ``logs`` table from all text files with a configured name below a folder; fails when they hold no text."""
+    lines = read_log_text_tree(spark, root, names)
+    if drop_blank_lines(lines).isEmpty():
+        raise RuntimeError(f"no log lines were found under {root} in files named " + ", ".join(names))
+    return ingest_raw_lines(lines, cap=cap)
+
+
 def ingest_logs(
     log_lines: DataFrame | None = None,
     archives: DataFrame | None = None,

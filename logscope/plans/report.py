@@ -21,6 +21,7 @@ from logscope.operators.inference import OfflineModel, TextModel, generate_repli
 from logscope.operators.prompts import SYSTEM_PROMPT, analysis_prompt
 from logscope.sources import storage
 
+REPORT_NAME = "incident_report"
 ORIGIN_MODEL = "LLM REASONING"
 ORIGIN_EVIDENCE = "CURRENT EVIDENCE"
 ORIGIN_HISTORY = "HISTORICAL CONTEXT"
@@ -222,13 +223,14 @@ def report_text(result: IncidentAnalysis, logs: DataFrame) -> DataFrame:
     return body.select(F.concat_ws("\n\n", header, F.col("b")).alias("text"))
 
 
-def write_report(result: IncidentAnalysis, logs: DataFrame, out_dir: str) -> DataFrame:
-    """Write every result table and the report text as a new run of ``out_dir``.
+def write_report(result: IncidentAnalysis, logs: DataFrame, out_dir: str, name: str = REPORT_NAME) -> DataFrame:
+    """Write every result table and the report text, replacing what earlier runs wrote under the same names.
 
-    Each run is a version folder committed after all outputs are written;
-    :func:`read_report_output` returns the newest run's outputs, so a new run
-    replaces earlier ones for readers while nothing is deleted. Returns one
-    row per output with the number of rows written.
+    The names are those of views: ``<name>_signatures``, ``<name>_windows`` and so
+    on to ``<name>_report``. A run writes a new folder under ``out_dir`` and then
+    points the views to it, so readers see the old outputs until the new ones
+    are whole, and no files are deleted. Returns one row per output with the
+    number of rows written.
     """
     spark = logs.sparkSession
     run = storage.new_version(out_dir)
@@ -240,18 +242,21 @@ def write_report(result: IncidentAnalysis, logs: DataFrame, out_dir: str) -> Dat
         "analysis": result.analysis.limit(1),
     }
     counts = []
-    for name, df in tables.items():
-        path = os.path.join(run, name)
+    for output, df in tables.items():
+        path = os.path.join(run, output)
         df.write.mode("errorifexists").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        counts.append((output, spark.read.parquet(path).count()))
     report_text(result, logs).coalesce(1).write.mode("errorifexists").text(os.path.join(run, "report"))
     counts.append(("report", result.sections.count()))
     storage.commit(spark, run)
+    for output, _ in counts:
+        kind = "text" if output == "report" else "parquet"
+        spark.sql(f"CREATE OR REPLACE VIEW {name}_{output} AS SELECT * FROM {kind}.`{run}/{output}`")
     return spark.createDataFrame(counts, "output string, rows long")
 
 
 def read_report_output(spark, out_dir: str, name: str) -> DataFrame:
-    """One output (``signatures``, ``windows``, ..., ``report``) of the newest run."""
+    """One output (``signatures``, ``windows``, ..., ``report``) of the newest run in a folder, without its view."""
     run = storage.latest_version(spark, out_dir)
     if run is None:
         raise FileNotFoundError(f"no committed report under {out_dir}")

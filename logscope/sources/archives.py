@@ -32,7 +32,7 @@ def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _split_lines(member: io.BufferedIOBase) -> Iterator[str]:
+def split_lines(member: io.BufferedIOBase) -> Iterator[str]:
     """Decode UTF-8 (bad bytes replaced) and split at LF, CRLF or a lone CR."""
     text = io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="")
     for line in text:
@@ -69,7 +69,7 @@ def _archive_lines(names: Sequence[str]):
                         base = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
                         path = f"{archive_path}!{info.filename}"
                         with archive.open(info) as member:
-                            for number, line in enumerate(_split_lines(member), start=1):
+                            for number, line in enumerate(split_lines(member), start=1):
                                 buffer.append((base, ranks[base], path, number, line))
                                 if len(buffer) >= _BATCH_LINES:
                                     yield pd.DataFrame(buffer, columns=_COLUMNS)

@@ -1,13 +1,11 @@
 """Numbered lines from plain text log files.
 
 Spark's text source gives lines without numbers, and a large file is split
-across tasks. Each scanned row is tagged with its file, its split's start
-offset and ``monotonically_increasing_id()``, which rises by one per row
-within a split. Per split the row count and the lowest id are aggregated;
-prefix sums of the counts per file give each split's first line number, and
-``line_no = offset + id - lowest id + 1``. Only the small per-split table is
-shuffled. The two uses of the scan must split the files the same way, which
-holds because the file listing and split settings do not change in between.
+across tasks. So the lines are read once and stored with their file, their
+split's start and a number that rises within the split. From the stored rows come
+the number of lines in each split, and from running sums of those each split's
+first line number. As everything after the scan reads what it stored, the result
+doesn't depend on how the files were split.
 """
 
 from __future__ import annotations
@@ -20,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope import config
+from logscope.session import new_output_dir
 from logscope.sources.log_lines import rank_of
 
 _LOG = logging.getLogger(__name__)
+_TAGGED = "source_path string, _block long, _id long, raw_line string"
 
 
 def read_log_text_files(
@@ -40,13 +40,25 @@ def read_log_text_files(
         return spark.createDataFrame(
             [], "source_file string, source_rank int, source_path string, line_no long, raw_line string"
         )
-    scan = spark.read.text(fs_paths).select(
+    return _numbered(spark.read.text(fs_paths), names)
+
+
+def read_log_text_tree(spark: SparkSession, root: str, names: Sequence[str] = config.LOG_FILES) -> DataFrame:
+    """The same for all files with a configured base name anywhere below ``root``."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "{" + ",".join(names) + "}")
+    return _numbered(reader.text(root), names)
+
+
+def _numbered(scan: DataFrame, names: Sequence[str]) -> DataFrame:
+    path = new_output_dir(scan.sparkSession, "text-lines")
+    scan.select(
         F.col("_metadata.file_path").alias("source_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("raw_line"),
-    )
-    splits = scan.groupBy("source_path", "_block").agg(
+        F.make_valid_utf8("value").alias("raw_line"),
+    ).write.parquet(path)
+    lines = scan.sparkSession.read.schema(_TAGGED).parquet(path)
+    splits = lines.groupBy("source_path", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first_id")
     )
     by_file = Window.partitionBy("source_path").orderBy("_block")
@@ -56,9 +68,8 @@ def read_log_text_files(
             F.sum("_rows").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ),
     ).drop("_rows")
-    numbered = scan.join(offsets, ["source_path", "_block"])
     base = F.element_at(F.split("source_path", "/"), -1)
-    return numbered.select(
+    return lines.join(offsets, ["source_path", "_block"]).select(
         base.alias("source_file"),
         rank_of(base, names).alias("source_rank"),
         "source_path",

@@ -46,13 +46,23 @@ def _logs(spark):
     ]))
 
 
-def test_keyword_search_does_not_depend_on_the_number_of_shards(spark):
+def test_keywords_are_found_inside_words_and_rows_count_once(spark):
+    rows = ["pump-7 overheated", "OVERHEATED,overheated overheat! x", "heat", "no match", "Überhitzt (überhitzt)", "overheated"]
+    logs = ingest.ingest_raw_lines(lines_df(spark, [(i + 1, text) for i, text in enumerate(rows)]))
+    questions = ["heat over", "erhit", "overheat heated", "heat", "a b", "(überhitzt)", "t (ü"]
     turns = spark.createDataFrame(
-        [(1, 1, "belt stopped number", None, None), (1, 2, "stopped belt", None, None)],
+        [(1, i, q, None, None) for i, q in enumerate(questions)],
         "conv_id long, turn long, question string, answer string, asked_at timestamp")
-    one = chat.keyword_search(turns, _logs(spark), rows=5)
-    many = chat.keyword_search(turns, _logs(spark), rows=5, budget_bytes=1)
-    assert sorted(one.collect()) == sorted(many.collect()) and one.count() == 10
+    found = {}
+    for r in sorted(chat.keyword_search(turns, logs, rows=2).collect(), key=lambda r: (r.turn, r.pos)):
+        found.setdefault(r.turn, []).append(r.line_no)
+    want = {}
+    for i, question in enumerate(questions):
+        words = [w.lower() for w in question.split() if len(w) > 3]
+        lines = [n + 1 for n, text in enumerate(rows) if any(w in text.lower() for w in words)]
+        if lines:
+            want[i] = lines[-2:]
+    assert found == want
 
 
 def test_evidence_states_the_counts_of_the_logs(spark):

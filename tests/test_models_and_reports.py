@@ -101,6 +101,18 @@ def test_report_keeps_evidence(spark, small_logs, small_incidents, model, origin
     assert "Generated: 2026-08-02 00:00:00 UTC" in text and "## Timeline [CURRENT EVIDENCE]" in text
 
 
+def test_a_report_replaces_the_one_before_under_the_same_names(spark, small_logs, small_incidents, tmp_path):
+    for minute, logs in enumerate([small_logs, small_logs.limit(0)]):
+        stamp = dt.datetime(2026, 8, 2, 0, minute, tzinfo=dt.timezone.utc)
+        result = report.incident_analysis(logs, small_incidents, run_time=stamp)
+        written = {r.output: r.rows for r in report.write_report(result, logs, str(tmp_path), "shift").collect()}
+        tables = {name: spark.table(f"shift_{name}") for name in written}
+        text = "\n".join(r.value for r in tables.pop("report").collect())
+        assert f"00:0{minute}:00 UTC" in text
+        assert {name: table.count() for name, table in tables.items()} == {n: c for n, c in written.items() if n != "report"}
+        assert (written["signatures"] > 0) == (minute == 0)
+
+
 def test_answers_turn_failures_into_text(spark, small_logs, small_incidents):
     # Made-up chat turns.
     turns = spark.createDataFrame(

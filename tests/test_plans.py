@@ -47,7 +47,7 @@ def test_ingest_shuffles_raw_lines_once_by_file_and_bucket(spark, sf001):
 
 def test_keyword_search_limits_per_keyword_before_joining(spark, sf001):
     plan = _plan(jobs.keyword_search(spark, sf001))
-    assert "WindowGroupLimit" in plan and "MapInPandas" in plan
+    assert "WindowGroupLimit" in plan and "MapInPandas" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
