@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,8 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
-SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+TOKEN_RUN = re.compile(r"[A-Za-z0-9_.-]+")
+HEADER_START = "eyJ"  # base64 of a JSON object's first characters
 PEM_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[^-]|-(?!----))+)-----END \1-----")
 # In JSON and source code line breaks are escaped, and a string can go on in the next one.
 ESCAPED_BREAK = re.compile(r"\\+[nr]")
@@ -125,12 +127,32 @@ def is_pem_key(body: str) -> bool:
     return is_key(data) or ("ENCRYPTED" in headers and len(data) >= 16 and len(data) % 8 == 0)
 
 
+def token_candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Places of three parts with dots between them, of which the first could be a header.
+
+    Each run of token characters is read once, however often a header seems to start in it.
+    """
+    for run in TOKEN_RUN.finditer(text) if HEADER_START in text else ():
+        parts, at, i = run[0].split("."), run.start(), 0
+        while i + 2 < len(parts):
+            header = parts[i].find(HEADER_START)
+            size = 1
+            if 0 <= header < len(parts[i]) - len(HEADER_START) and parts[i + 1]:
+                size = 3
+                yield at + header, at + sum(map(len, parts[i : i + 3])) + 2
+            at += sum(map(len, parts[i : i + size])) + size
+            i += size
+
+
 def is_signed_token(text: str) -> bool:
-    """True when the first part is a JSON object with an ``alg`` and the second one JSON too."""
+    """True when the first part is a JSON object with an ``alg`` and the second one is base64 too.
+
+    A header that is nested too deeply to be parsed isn't one.
+    """
     header, payload, _ = text.split(".")
     try:
         return "alg" in dict(json.loads(from_base64(header))) and bool(from_base64(payload))
-    except (ValueError, TypeError):
+    except (ValueError, TypeError, RecursionError):
         return False
 
 
@@ -147,7 +169,7 @@ def spans_of(text: str | None) -> list[tuple[int, int, str, int]]:
         keys |= {(m.start(), m.end()) for m in PEM_BLOCK.finditer(text) if is_pem_key(m[2])}
     keys |= {(m.start(), m.end()) for m in KEY_RUN.finditer(text) if is_key(from_base64(m[0]))}
     found += [(start, "key", end) for start, end in keys]
-    found += [(m.start(), "signed", m.end()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
+    found += [(start, "signed", end) for start, end in token_candidates(text) if is_signed_token(text[start:end])]
     return sorted((start, KINDS.index(kind), kind, end) for start, kind, end in found)
 
 
