@@ -88,7 +88,7 @@ class WordEncoder:
     def _encode(self, word: bytes) -> bytes:
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the stop is a word of its own
             return self._ids[word[:-1]] + self._ids[word[-1:]]
-        text = word.decode()
+        text = word.decode().lower() if word.isascii() else word.decode()
         if self._merge and word.isalpha():  # ASCII letters alone
             ids = self._merge(text + " ")
         elif self._merge and (plain := PLAIN_WORD.fullmatch(text.lower())):
@@ -99,7 +99,9 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text in ``dtype``; none for a null or empty text."""
-        return b"".join(map(self._ids.__getitem__, (text or "").encode().lower().split()))
+        data = (text or "").encode()
+        # Other words stay as they are: in lower case their letters can compose in another way.
+        return b"".join(map(self._ids.__getitem__, (data.lower() if data.isascii() else data).split()))
 
 
 @cache

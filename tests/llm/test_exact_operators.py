@@ -3,6 +3,8 @@
 import base64
 import json
 import os
+import re
+import time
 import zlib
 
 import numpy as np
@@ -19,6 +21,7 @@ WORDS = os.path.join(TOKENIZERS, "word_bpe_49k.json")
 PIECES = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
 TEXTS = [
     None, "", " ", "Belt 7 stopped, didn't it?\n\n  Yes.", "naïve Größe 東京 🚀", "a" * 3000, "x" + " " * 500 + "y",
+    "T\u0308est J\u030c H\u0331 t\u0308 \u00c4PFEL A\u0308pfel \u0130stanbul STOP",
     "It's we'll  DON'T\t\tstop... 12345 <|endoftext|> " * 40, "repeat", "repeat",
 ]
 
@@ -190,3 +193,20 @@ def test_equal_vectors_tie_by_id(spark):
     assert {(r.query_id, r["rank"], r.vec_id) for r in rows} == {
         (q, rank, i) for q, first in ((0, 1), (100, 0)) for rank, i in enumerate(range(first, first + 5), 1)
     }
+
+
+def test_long_and_deep_texts_that_only_look_like_tokens():
+    encoded = lambda text: base64.urlsafe_b64encode(text.encode()).decode().rstrip("=")
+    deep = encoded('{"alg":' + "[" * 20_000 + "]" * 20_000 + "}")
+    assert secrets.spans_of(f"{deep}.{encoded('{}')}.x") == []
+    started = time.perf_counter()
+    assert secrets.spans_of("eyJ" * 350_000) == []
+    assert time.perf_counter() - started < 5  # reading it again from each place would take minutes
+
+
+def test_token_candidates_are_those_of_the_pattern():
+    pattern = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+    rng = np.random.default_rng(3)
+    for _ in range(3000):
+        text = "".join(rng.choice(["eyJ", ".", "a", " ", "J"], rng.integers(1, 16), p=[0.25, 0.3, 0.25, 0.1, 0.1]))
+        assert list(secrets.token_candidates(text)) == [m.span() for m in pattern.finditer(text)], text
