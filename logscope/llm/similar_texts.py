@@ -32,6 +32,7 @@ TOLERANCE = 1e-3       # posterior probability below which a pair is dropped
 BANDS, BAND_ROWS = 21, 6
 STEP = 18              # MinHash values compared at a time
 BLOCK_ROWS = 500       # texts of a bucket that meet at once; larger buckets are split into blocks
+MAX_BITMAP = 26        # binary logarithm of the most bits that tell which texts are compared: 8 MB
 VALUES = BANDS * BAND_ROWS
 _RANDOM = np.random.default_rng(11).integers(1, 1 << 63, (2, VALUES), np.uint64) | np.uint64(1)
 
@@ -169,15 +170,34 @@ def _cells(texts: DataFrame) -> DataFrame:
     )
 
 
+def _id_bitmap(ids: DataFrame) -> np.ndarray:
+    """Bits set at the hashes of the ids; its size is bounded, so with very many ids others' bits are set too."""
+    bits = 1 << min(MAX_BITMAP, max(6, (16 * ids.count()).bit_length()))
+    slot = F.pmod(F.xxhash64("id"), F.lit(bits))
+    words = ids.select(F.floor(slot / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {bits}) % 64 as int))").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return bitmap.view(np.uint64)
+
+
 def _ngram_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The n-gram sets of the texts with these ids, as hashes in binary form."""
+    """The n-gram sets of at least the texts with these ids, as hashes in binary form.
 
-    @F.arrow_udf("binary")
-    def ngrams(texts: pa.Array) -> pa.Array:
-        return pa.array([ngram_set(t, width).tobytes() for t in texts.to_pylist()], pa.binary())
+    Which texts are needed is told by a bitmap, so texts aren't shuffled. The few
+    others that it lets through have no partner in the join that follows.
+    """
+    bitmap = documents.sparkSession.sparkContext.broadcast(_id_bitmap(ids))
 
-    found = documents.join(ids, "id").select("id", ngrams("text").alias("ngrams")).filter(F.length("ngrams") > 0)
-    return written(found, "ngrams").dropDuplicates(["id"])
+    @F.arrow_udf("binary")
+    def ngrams(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+        slots = hashes.to_numpy().view(np.uint64) % np.uint64(64 * len(bitmap.value))
+        needed = bitmap.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)
+        return pa.array([
+            ngram_set(texts[i].as_py(), width).tobytes() if needed[i] else b"" for i in range(len(texts))], pa.binary())
+
+    found = documents.filter("id is not null").select("id", ngrams("text", F.xxhash64("id")).alias("ngrams"))
+    return written(found, "ngrams").filter(F.length("ngrams") > 0).dropDuplicates(["id"])
 
 
 def _links(cells: DataFrame, threshold: float, tolerance: float) -> DataFrame:
