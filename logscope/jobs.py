@@ -32,7 +32,7 @@ from logscope.operators import (
     vectors,
 )
 from logscope.operators.prompts import SYSTEM_PROMPT, question_prompt
-from logscope.plans import answers, indexes, ingest, report, text_search
+from logscope.plans import answers, indexes, ingest, investigation, report, text_search
 from logscope.session import new_output_dir
 from logscope.sources import archives, incidents as inc_source, log_lines as lines
 
@@ -549,3 +549,10 @@ def write_report(spark: SparkSession, d: str) -> DataFrame:
     result, logs = _analysis(spark, d)
     return report.write_report(result, logs, new_output_dir(spark, "report"))
 
+
+
+def investigate_windows(spark: SparkSession, d: str) -> DataFrame:
+    """An analysis of every correlated window over all log lines, written once and read back."""
+    found = investigation.investigate_windows(
+        _all_logs(spark, d), _incidents(spark, d), new_output_dir(spark, "window-replies"), concurrency=MODEL_CALLS)
+    return inference.materialize(found, "window-analyses")
