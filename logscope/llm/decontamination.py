@@ -7,6 +7,9 @@ question are one occurrence. There each value of the question stands for one
 value in the document, and windows with another one don't count. Different
 values can become the same one, but if nearly all do, the likeness is by chance.
 
+Items that are too short for a template window, or are made of little but numbers
+and names, are looked for word for word instead.
+
 Of a document's windows only those leave the scan that pass a Bloom filter of
 the benchmark's windows. The filter has a fixed size, however large the
 benchmark is; with more windows it only lets more through to the join.
@@ -15,6 +18,7 @@ benchmark is; with more windows it only lets more through to the join.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from logscope.llm.text import prepare, span_hashes, text_bytes, window_hashes, w
 
 WINDOW_WORDS = 8
 MIN_COVERAGE = 0.5     # share of a question's windows that one document must hold
-MIN_PLAIN_WORDS = 4    # words of a window that aren't placeholders
+MIN_PLAIN_WORDS = 4    # words of a window that aren't placeholders; also the shortest item found within other text
 COLLAPSED = 0.75       # share of at least three changed values that can't all have become the same one
 FILTER_BITS = 24       # the Bloom filter has two to this power bits
 UNITS = frozenset(
@@ -87,25 +91,44 @@ def template_windows(text: str | None, width: int) -> tuple[np.ndarray, np.ndarr
     return hashes[at], at, values, slots
 
 
-def _windows_udf(width: int, passes=None):
-    """Windows of each text as hash, position and the values in their slots (offset, value)."""
+def literal_runs(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` words as they are, and their positions.
+
+    Runs of very few words occur in any text, so they only count if they are the whole text.
+    """
+    if width < MIN_PLAIN_WORDS and width != len(values):
+        values = values[:0]
+    hashes = window_hashes(values + np.uint64(width), width)  # other widths and templates give other hashes
+    return hashes, np.arange(len(hashes))
+
+
+def _windows_udf(width: int, passes=None, run_widths: Sequence[int] = ()):
+    """Windows of each text as hash, position, values in their slots (offset, value) and, for
+    windows that are compared word for word, their width.
+
+    Documents have windows that pass the filter, word for word ones of the given widths.
+    Items, for which there is no filter, have word for word ones if they have no others.
+    """
     slot = pa.struct([("offset", pa.int32()), ("value", pa.int64())])
-    kind = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(slot))]))
+    kind = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(slot)), ("run", pa.int32())]))
 
-    @F.arrow_udf("array<struct<hash:long, at:int, slots:array<struct<offset:int, value:long>>>>")
+    @F.arrow_udf("array<struct<hash:long, at:int, slots:array<struct<offset:int, value:long>>, run:int>>")
     def windows(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
             hashes, at, values, slots = template_windows(text, width)
-            if passes is not None:
-                kept = passes(hashes)
-                hashes, at = hashes[kept], at[kept]
-            signed = values.view(np.int64)
-            rows.append([
-                {"hash": h, "at": a, "slots": [
-                    {"offset": o, "value": signed[a + o]} for o in np.flatnonzero(slots[a : a + width]).tolist()]}
-                for h, a in zip(hashes.view(np.int64).tolist(), at.tolist())
-            ])
+            signed, row = values.view(np.int64), []
+            runs = run_widths if passes is not None else [min(width, len(values))] if len(values) and not len(hashes) else []
+            for run, (hashes, at) in [(0, (hashes, at)), *((run, literal_runs(values, run)) for run in runs)]:
+                if passes is not None:
+                    kept = passes(hashes)
+                    hashes, at = hashes[kept], at[kept]
+                row += [
+                    {"hash": h, "at": a, "run": run, "slots": [] if run else [
+                        {"offset": o, "value": signed[a + o]} for o in np.flatnonzero(slots[a : a + width]).tolist()]}
+                    for h, a in zip(hashes.view(np.int64).tolist(), at.tolist())
+                ]
+            rows.append(row)
         return pa.array(rows, kind)
 
     return windows
@@ -141,17 +164,19 @@ def _consistent_udf():
     return consistent
 
 
-def _bloom_filter(windows: DataFrame) -> np.ndarray:
-    """A bit for each value that the highest bits of the hashes take, as 64-bit words."""
+def _bloom_filter(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """A bit for each value that the highest bits of the hashes take, as 64-bit words, and the
+    widths of windows that are compared word for word."""
     bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
     rows = (
         windows.groupBy(F.shiftright(bit, 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"),
+             F.collect_set("run").alias("runs"))  # as many as a window has words, at most
         .toArrow()  # 2^18 rows at most
     )
     words = np.zeros(1 << FILTER_BITS - 6, np.int64)
     words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return words.view(np.uint64)
+    return words.view(np.uint64), sorted({run for runs in rows["runs"].to_pylist() for run in runs} - {0})
 
 
 def find_benchmark_leaks(
@@ -167,8 +192,9 @@ def find_benchmark_leaks(
 
     Columns: the two keys, ``coverage`` (share of the item's windows found with
     consistent slots) and ``reparameterised`` (a slot has another value than in
-    the item). Items of fewer than ``width`` words have no window and are never
-    found; null and empty texts hold nothing. Each pair comes once, however often
+    the item). Items without a window of ``width`` words, four of them plain ones, are only
+    found word for word; those of fewer than four words only where they are a
+    document's whole text. Null and empty texts hold nothing. Each pair comes once, however often
     rows or passages repeat; rows with a null key take no part.
     """
     spark = documents.sparkSession
@@ -177,9 +203,10 @@ def find_benchmark_leaks(
         benchmark.select(F.col(item_key).alias("item"), F.col(text_column).alias("text")).dropna()
         .dropDuplicates(["item", "text"])
         .select("item", F.xxhash64("text").alias("version"), F.explode(_windows_udf(width)("text")).alias("w"))
-        .select("item", "version", "w.hash", F.col("w.at").alias("item_at"), F.col("w.slots").alias("item_slots"))
+        .select("item", "version", "w.hash", F.col("w.at").alias("item_at"), F.col("w.slots").alias("item_slots"), "w.run")
     )
-    bits = spark.sparkContext.broadcast(_bloom_filter(items))  # of fixed size
+    words, run_widths = _bloom_filter(items)
+    bits = spark.sparkContext.broadcast(words)  # of fixed size
 
     def passes(hashes: np.ndarray) -> np.ndarray:
         bit = hashes >> np.uint64(64 - FILTER_BITS)
@@ -188,7 +215,7 @@ def find_benchmark_leaks(
     found = (
         documents.select(F.col(document_key).alias("document"), F.col(text_column).alias("text"))
         .filter(F.col("document").isNotNull())
-        .select("document", F.explode(_windows_udf(width, passes)("text")).alias("w"))
+        .select("document", F.explode(_windows_udf(width, passes, run_widths)("text")).alias("w"))
         .select("document", "w.hash", "w.at", "w.slots")
     )
     slots = F.zip_with("slots", "item_slots", lambda a, b: F.struct(
