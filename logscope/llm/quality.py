@@ -10,6 +10,7 @@ on hashed word shapes, which grades every text, also where heuristics abstain.
 from __future__ import annotations
 
 import operator
+import re
 import zlib
 from dataclasses import dataclass
 from functools import cache
@@ -32,14 +33,25 @@ FUNCTION_WORDS = frozenset(
     "the of and to in is that it for with der die und das den von zu mit ist nicht "
     "de la le les et des en est que du el los las y un una por con".split()
 )
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: scripts without spaces between words.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]"
+UNSPACED_CHARACTER, UNSPACED_WORD = re.compile(UNSPACED), re.compile(UNSPACED + "{1,2}[.,!?;:)\"]*")
+WIDE_PUNCTUATION = str.maketrans("。．、，！？；：（）「」『』“”", "..,,!?;:()\"\"\"\"\"\"")
 SYMBOLS = np.array([chr(i) in "#$%&*@^~<>{}[]\\|+=_/" for i in range(256)])
 UPPER = np.array([chr(i).isascii() and chr(i).isupper() for i in range(256)])
 LETTERS = np.array([chr(i).isascii() and chr(i).isalpha() for i in range(256)])
 
 
+def words_of(text: str) -> list[str]:
+    """The text's words; where a script has no spaces, two characters count as one word."""
+    if not text.isascii() and UNSPACED_CHARACTER.search(text):
+        text = UNSPACED_WORD.sub(r" \g<0> ", text.translate(WIDE_PUNCTUATION))
+    return text.split()
+
+
 def text_statistics(text: str) -> dict[str, float]:
     """Shares that the heuristics judge, each over the whole text."""
-    words, characters = text.split(), np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
+    words, characters = words_of(text), np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
     count, letters = max(1, len(words)), max(1, characters[LETTERS].sum())
     return {
         "words": len(words),
@@ -118,9 +130,13 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> Vot
 
 
 def word_shape(word: str) -> str:
-    """The word itself if it is a function word, else what its ends, case and length are like."""
+    """The word itself if it is a function word, else what its ends, case and length are like.
+
+    A character of a script without spaces says about as much as three letters.
+    """
     if word in FUNCTION_WORDS:
         return word
+    word = UNSPACED_CHARACTER.sub("abc", word)
     ends = "".join("a" if c.isalpha() else "9" if c.isdigit() else c for c in (word[0], word[-1]))
     return f"{ends}{word.isalpha():d}{word.isupper():d}{min(len(word), 20)}"
 
@@ -133,7 +149,7 @@ def shape_cache() -> WordCache:
 
 def shape_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature ids and the square roots of their shares among the words of the whole text."""
-    words = (text or "").split()
+    words = words_of(text or "")
     ids, counts = np.unique(np.fromiter(map(shape_cache().__getitem__, words), np.int64, len(words)), return_counts=True)
     repeated = sum(map(operator.eq, words, words[1:]))
     return np.append(ids, REPEATED), np.sqrt(np.append(counts, repeated) / max(1, len(words)))
