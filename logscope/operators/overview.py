@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from logscope.functions import columns as C
 from logscope.operators.parsing import LOGS_SQL, split_lines
+from logscope.session import new_output_dir
+
+RANGE_ROWS = 5_000_000  # rows of the timeline that one task sorts
 
 
 def _rows():
@@ -93,44 +96,44 @@ def parse_quality_by_file(scanned: DataFrame) -> DataFrame:
     )
 
 
-def log_timeline(logs: DataFrame, ranges: int = 64, bucket_lines: int = 65_536) -> DataFrame:
-    """Every log row with its 1-based position in event order.
+def in_event_order(logs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """The rows with their range of the event order (``_range``) and place in it (``_place``, from 0).
 
-    A global numbering needs every row's count of predecessors. Timed rows
-    are cut into time ranges at approximate quantiles; untimed rows, which
-    sort last by source rank, path and line, are cut by (rank, path, line
-    bucket). Counts per range give offsets over the small table of ranges,
-    and a window numbers rows within each range, so no task sees more than
-    one range.
+    Spark samples the limits of the ranges over the whole order, so events of one
+    time are divided by source, path and line. There are as many ranges as the rows
+    need. Range and place are written down with the rows, since a second run would
+    sample other limits.
     """
-    columns = ["timestamp", "source_file", "source_path", "line_no", "component", "severity", "message"]
-    micros = F.unix_micros("timestamp")
-    timed = logs.filter(F.col("timestamp").isNotNull()).select(micros.cast("double").alias("_us"))
-    cuts = sorted(set(timed.approxQuantile("_us", [i / ranges for i in range(1, ranges)], 0.001)))
-    slot = F.lit(len(cuts))
-    for position, cut in reversed(list(enumerate(cuts))):
-        slot = F.when(micros < F.lit(int(cut)), F.lit(position)).otherwise(slot)
-    untimed = F.col("timestamp").isNull()
-    key = F.struct(
-        untimed.alias("untimed"),
-        F.when(untimed, F.lit(0)).otherwise(slot).alias("slot"),
-        F.when(untimed, F.col("source_rank")).alias("rank"),
-        F.when(untimed, F.col("source_path")).alias("path"),
-        F.when(untimed, F.floor((F.col("line_no") - 1) / bucket_lines)).alias("bucket"),
+    spark = logs.sparkSession
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-logs.count() // range_rows))
+    order = C.event_sort_columns()
+    row = F.monotonically_increasing_id()  # the partition's number in the upper 31 bits, the row's in the lower 33
+    ordered = logs.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("_row", row)
+    path = new_output_dir(spark, "timeline")
+    ordered.write.parquet(path)
+    return (
+        spark.read.schema(ordered.schema).parquet(path)
+        .withColumn("_range", F.shiftright("_row", 33))
+        .withColumn("_place", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
+        .drop("_row")
     )
-    tagged = logs.withColumn("_range", key)
-    sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+
+
+def log_timeline(logs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Every log row with its 1-based position in event order.
+
+    A row's position is its place in its range of the order plus the number of
+    rows in all ranges before. Only the small table of ranges is summed up in one task.
+    """
+    ordered = in_event_order(logs, range_rows)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ordered.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     )
-    in_range = Window.partitionBy("_range").orderBy(*C.event_sort_columns())
-    numbered = tagged.withColumn("_pos", F.row_number().over(in_range))
-    return numbered.join(offsets, "_range").select(
-        (F.col("_offset") + F.col("_pos")).cast("long").alias("position"), *columns
+    return ordered.join(F.broadcast(offsets), "_range").select(  # 16 bytes for each range of RANGE_ROWS rows
+        (F.col("_offset") + F.col("_place") + 1).cast("long").alias("position"),
+        "timestamp", "source_file", "source_path", "line_no", "component", "severity", "message",
     )
 
 

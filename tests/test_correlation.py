@@ -66,7 +66,7 @@ def test_timeline_orders_timed_then_untimed(spark):
         (at("09:00:01"), "application.log", "INFO"), (None, "docker.log", "INFO"),
     ]
     logs = _events(spark, rows)
-    got = [(r.position, r.source_file, r.line_no) for r in log_timeline(logs, ranges=2, bucket_lines=1).orderBy("position").collect()]
+    got = [(r.position, r.source_file, r.line_no) for r in log_timeline(logs, range_rows=1).orderBy("position").collect()]
     assert got == [
         (1, "application.log", 6), (2, "plc.log", 2), (3, "docker.log", 1),
         (4, "application.log", 4), (5, "application.log", 5), (6, "docker.log", 7), (7, "plc.log", 3),
