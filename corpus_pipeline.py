@@ -3,6 +3,10 @@
 Each stage is a function of the session, the documents left by the stage before
 and the folder of input tables. It returns documents with the same columns; the
 last stage returns their token ids.
+
+Null and empty texts, rows without an id and repeated rows pass every stage: they
+hold nothing to object to, and have no token ids or those of their own text. No
+documents give no documents.
 """
 
 from __future__ import annotations
