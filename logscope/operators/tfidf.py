@@ -29,15 +29,18 @@ def terms(text: Column, stop_words: Sequence[str] = ()) -> Column:
     return found
 
 
-def tfidf_index(incidents: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
-    """Per incident and distinct term of its compact document: weight and idf."""
+def term_counts(incidents: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
+    """Per incident and distinct term of its compact document: how often it occurs."""
     docs = incidents.select("incident_id", terms(compact_document(), stop_words).alias("_terms"))
-    n_docs = incidents.agg(F.count(F.lit(1))).scalar()
-    tf = (
+    return (
         docs.select("incident_id", F.explode("_terms").alias("term"))
         .groupBy("incident_id", "term")
         .agg(F.count(F.lit(1)).alias("_tf"))
     )
+
+
+def weighted_terms(tf: DataFrame, n_docs: Column | int) -> DataFrame:
+    """Weight and idf of every row of :func:`term_counts` over ``n_docs`` incidents."""
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
     idf = df.select(
         "term", (F.log((1 + n_docs) / (1 + F.col("_df"))) + 1).alias("idf")
@@ -47,6 +50,11 @@ def tfidf_index(incidents: DataFrame, stop_words: Sequence[str] = ()) -> DataFra
     return raw.select("incident_id", "term", (F.col("_raw") / norm).alias("weight"), "idf")
 
 
+def tfidf_index(incidents: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
+    """Per incident and distinct term of its compact document: weight and idf."""
+    return weighted_terms(term_counts(incidents, stop_words), incidents.agg(F.count(F.lit(1))).scalar())
+
+
 def vocabulary(index: DataFrame) -> DataFrame:
     """One row per indexed term with its idf."""
     return index.groupBy("term").agg(F.first("idf").alias("idf"))

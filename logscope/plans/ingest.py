@@ -16,6 +16,7 @@ from logscope.sources.log_lines import scan_log_files, union_log_sources
 from logscope.sources.text_files import read_log_text_tree
 
 UNKNOWN_BYTES = 1 << 60  # Spark's estimate for input whose size it can't tell is beyond this
+BEFORE_ALL_BUCKETS = -(1 << 62)
 
 
 def parse_partitions(raw_lines: DataFrame, bytes_per_task: int = 32 << 20) -> int:
@@ -40,6 +41,7 @@ def ingest_raw_lines(
     cap: int | None = None,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
     partitions: int | None = None,
+    earlier_times: DataFrame | None = None,
 ) -> DataFrame:
     """Drop blank lines, parse, then fill times per file; ``cap`` keeps only each file's first lines.
 
@@ -48,7 +50,8 @@ def ingest_raw_lines(
     than parsed rows, and the regular-expression work then runs in
     ``partitions`` tasks (default: :func:`parse_partitions`) however few
     splits the input has. Per-bucket time bounds come from a light parse
-    of the same shuffled lines.
+    of the same shuffled lines. ``earlier_times`` (``source_path, last_time``)
+    gives the last valid time before these lines, for files that come in pieces.
     """
     n = partitions or parse_partitions(raw_lines)
     capped = cap_lines_per_source(raw_lines, cap)
@@ -61,6 +64,13 @@ def ingest_raw_lines(
     )
     keys = ["source_path", "_bucket", "source_file", "source_rank"]
     bounds = bucket_bounds(line_times(shuffled), keys).drop("source_file", "source_rank")
+    if earlier_times is not None:
+        bounds = bounds.unionByName(earlier_times.select(
+            "source_path",
+            F.lit(BEFORE_ALL_BUCKETS).alias("_bucket"),
+            F.col("last_time").alias("_bfirst"),
+            F.col("last_time").alias("_blast"),
+        ))
     return fill_timestamps(parse_log_lines(shuffled), bucket_lines=bucket_lines, bounds=bounds)
 
 
