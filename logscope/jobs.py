@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 from logscope import config, tables
 from logscope.operators import (
     chat,
+    claims,
     correlation,
     evidence,
     filling,
     incidents as inc,
     inference,
     known_failures,
+    layouts,
     matching,
     overview,
     parsing,
     replies,
+    requests,
     signatures,
     tfidf,
     vectors,
@@ -107,6 +110,14 @@ def _written_logs(logs: DataFrame, name: str) -> DataFrame:
     return tables.read_logs(logs.sparkSession, path)
 
 
+def ingest_all_layouts(spark: SparkSession, d: str) -> DataFrame:
+    """Ingest lines of all known layouts, write the logs table and read it back."""
+    path = new_output_dir(spark, "all-layouts")
+    ingest.write_logs(ingest.ingest_all_layouts(_scanned(spark, d)), path)
+    schema = f"{parsing.LOGS_SCHEMA}, layout int, day date"
+    return spark.read.schema(schema).parquet(path).select(*layouts.LAYOUT_COLUMNS)
+
+
 def ingest_log_files(spark: SparkSession, d: str) -> DataFrame:
     """Write the logs table from the collected lines and return it.
 
@@ -372,6 +383,16 @@ def recommend_fixes_by_window(spark: SparkSession, d: str) -> DataFrame:
     return known_failures.recommend_fixes_by_window(_all_logs(spark, d), _incidents(spark, d))
 
 
+def trace_failed_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Every failed request with its first failure, components and orders."""
+    return requests.trace_failed_requests(_all_logs(spark, d))
+
+
+def audit_answer_claims(spark: SparkSession, d: str) -> DataFrame:
+    """Components that stored answers name, with their failures before the question."""
+    return claims.audit_answer_claims(_turns(spark, d), _all_logs(spark, d), _incidents(spark, d))
+
+
 def component_failure_bursts(spark: SparkSession, d: str) -> DataFrame:
     """Minutes in which a component fails far more often than is usual for it."""
     return known_failures.component_failure_bursts(_all_logs(spark, d))

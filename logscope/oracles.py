@@ -6,7 +6,20 @@ without Spark. The statements live beside the operators they describe; this
 module only collects them. Tests compare the Spark jobs with them.
 """
 
-from logscope.operators import chat, correlation, incidents, known_failures, matching, overview, parsing, signatures, tfidf
+from logscope.operators import (
+    chat,
+    claims,
+    correlation,
+    incidents,
+    known_failures,
+    layouts,
+    matching,
+    overview,
+    parsing,
+    requests,
+    signatures,
+    tfidf,
+)
 from logscope.plans import report
 
 ORACLE_SQL: dict[str, str] = {
@@ -19,6 +32,7 @@ ORACLE_SQL: dict[str, str] = {
     "normalize_severity": parsing.NORMALIZE_SEVERITY_SQL,
     "fill_timestamps": parsing.FILL_TIMESTAMPS_SQL,
     "ingest_log_files": parsing.INGEST_LOG_FILES_SQL,
+    "ingest_all_layouts": layouts.INGEST_ALL_LAYOUTS_SQL,
     "parse_quality_by_file": overview.PARSE_QUALITY_BY_FILE_SQL,
     "critical_events": signatures.CRITICAL_EVENTS_SQL,
     "message_signature": signatures.MESSAGE_SIGNATURE_SQL,
@@ -34,6 +48,8 @@ ORACLE_SQL: dict[str, str] = {
     "incident_signature_matches": known_failures.INCIDENT_SIGNATURE_MATCHES_SQL,
     "recommend_fixes_by_window": known_failures.RECOMMEND_FIXES_BY_WINDOW_SQL,
     "component_failure_bursts": known_failures.COMPONENT_FAILURE_BURSTS_SQL,
+    "trace_failed_requests": requests.TRACE_FAILED_REQUESTS_SQL,
+    "audit_answer_claims": claims.AUDIT_ANSWER_CLAIMS_SQL,
     "log_overview": overview.LOG_OVERVIEW_SQL,
     "severity_distribution": overview.SEVERITY_DISTRIBUTION_SQL,
     "records_per_source": overview.RECORDS_PER_SOURCE_SQL,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logscope import config
 from logscope.operators.filling import DEFAULT_BUCKET_LINES, bucket_bounds, bucket_of, fill_timestamps
+from logscope.operators.layouts import parse_all_layouts
 from logscope.operators.parsing import cap_lines_per_source, drop_blank_lines, line_times, parse_log_lines
 from logscope.sources.archives import scan_log_archives
 from logscope.sources.log_lines import scan_log_files, union_log_sources
@@ -74,6 +75,22 @@ def ingest_raw_lines(
     return fill_timestamps(parse_log_lines(shuffled), bucket_lines=bucket_lines, bounds=bounds)
 
 
+def ingest_all_layouts(
+    raw_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES, partitions: int | None = None
+) -> DataFrame:
+    """The ``logs`` rows of lines in any known layout, with ``layout``; see :func:`parse_all_layouts`.
+
+    Times are filled after all layouts are read, so lines without one can take a
+    neighbour's of another layout.
+    """
+    shuffled = (
+        drop_blank_lines(raw_lines)
+        .withColumn("_bucket", bucket_of(F.col("line_no"), bucket_lines))
+        .repartition(partitions or parse_partitions(raw_lines), "source_path", "_bucket")
+    )
+    return fill_timestamps(parse_all_layouts(shuffled), bucket_lines)
+
+
 def ingest_log_files(
     log_lines: DataFrame,
     names: Sequence[str] = config.LOG_FILES,
