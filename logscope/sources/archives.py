@@ -1,24 +1,29 @@
 """Log lines from delivered zip archives.
 
-Zip files do not split, so each archive is read by one task; parallelism
-comes from the number of archives. Members are decompressed as a stream and
-emitted in bounded Arrow batches, so a large member never sits whole in
+A table of archives is read with one task for each archive or more of them. For
+large archives in a folder, :func:`scan_archive_folder` reads only each zip's
+directory first and then deals the members to tasks. Members are decompressed as a
+stream and emitted in bounded Arrow batches, so a large member never sits whole in
 memory.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from logscope import config
 
 RAW_SCHEMA = "source_file string, source_rank int, source_path string, line_no long, raw_line string"
 _BATCH_LINES = 8192
+_SMALL_FILE = 4096
 
 
 def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
@@ -50,34 +55,39 @@ def _kept_members(archive: zipfile.ZipFile, names: Sequence[str]) -> list[zipfil
     for info in archive.infolist():
         if info.is_dir():
             continue
-        base = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
+        base = _base_name(info)
         if base in names:
             chosen.pop(base, None)
             chosen[base] = info
     return list(chosen.values())
 
 
-def _archive_lines(names: Sequence[str]):
-    ranks = {name: position for position, name in enumerate(names)}
+def _base_name(info: zipfile.ZipInfo) -> str:
+    return info.filename.replace("\\", "/").rsplit("/", 1)[-1]
+
+
+def _member_lines(archive: zipfile.ZipFile, info: zipfile.ZipInfo, archive_path: str, names: Sequence[str]) -> Iterator[tuple]:
+    base, path = _base_name(info), f"{archive_path}!{info.filename}"
+    with archive.open(info) as member:
+        for number, line in enumerate(split_lines(member), start=1):
+            yield base, names.index(base), path, number, line
+
+
+def _frames(rows: Iterable[tuple]) -> Iterator[pd.DataFrame]:
+    rows = iter(rows)
+    while buffer := list(itertools.islice(rows, _BATCH_LINES)):
+        yield pd.DataFrame(buffer, columns=_COLUMNS)
 
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buffer: list[tuple] = []
+
+def _archive_lines(names: Sequence[str]):
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for batch in batches:
             for archive_path, content in zip(batch["archive_path"], batch["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
                     for info in _kept_members(archive, names):
-                        base = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
-                        path = f"{archive_path}!{info.filename}"
-                        with archive.open(info) as member:
-                            for number, line in enumerate(split_lines(member), start=1):
-                                buffer.append((base, ranks[base], path, number, line))
-                                if len(buffer) >= _BATCH_LINES:
-                                    yield pd.DataFrame(buffer, columns=_COLUMNS)
-                                    buffer = []
-        if buffer:
-            yield pd.DataFrame(buffer, columns=_COLUMNS)
+                        yield from _member_lines(archive, info, archive_path, names)
 
-    return emit
+    return lambda batches: _frames(rows(batches))
 
 
 _COLUMNS = ["source_file", "source_rank", "source_path", "line_no", "raw_line"]
@@ -99,3 +109,47 @@ def scan_log_archives(
     if partitions:
         source = source.repartition(partitions)
     return source.mapInPandas(_archive_lines(tuple(names)), RAW_SCHEMA)
+
+
+def _open_seekable(path: str):
+    """A file that can be read in parts, for a path as Spark lists it (``file:/...``, ``hdfs://...``, ``s3://...``)."""
+    scheme, _, rest = path.partition(":")
+    uri = f"{scheme}:{'' if rest.startswith('//') else '//'}{quote(rest, safe='/:@')}"
+    files, inner = fs.FileSystem.from_uri(uri)
+    file = files.open_input_file(inner)
+    if file.size() > _SMALL_FILE:
+        return file
+    # The zip reader looks for records before the start of very short files, which only BytesIO allows.
+    with file:
+        return io.BytesIO(file.read())
+
+
+def scan_archive_folder(
+    spark: SparkSession, path: str, names: Sequence[str] = config.LOG_FILES, partitions: int | None = None
+) -> DataFrame:
+    """The lines of all zip files below a folder, as :func:`scan_log_archives` gives them.
+
+    Archives may have any size. One pass reads their directories alone; then each
+    member is read by itself, from its place in the file, so the members of one
+    archive are read by different tasks. ``partitions`` is their number (default:
+    ``spark.sql.shuffle.partitions``).
+    """
+    names = tuple(names)
+
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for archive_path in batch["archive_path"]:
+                with _open_seekable(archive_path) as file, zipfile.ZipFile(file) as archive:
+                    kept = _kept_members(archive, names)
+                yield pd.DataFrame({"archive_path": archive_path, "header_offset": [info.header_offset for info in kept]})
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
+            for archive_path, offset in zip(batch["archive_path"], batch["header_offset"]):
+                with _open_seekable(archive_path) as file, zipfile.ZipFile(file) as archive:
+                    info = next(info for info in archive.infolist() if info.header_offset == offset)
+                    yield from _member_lines(archive, info, archive_path, names)
+
+    listed = read_zip_files(spark, path).select("archive_path").mapInPandas(members, "archive_path string, header_offset long")
+    tasks = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return listed.repartition(tasks).mapInPandas(lambda batches: _frames(rows(batches)), RAW_SCHEMA)
