@@ -23,7 +23,7 @@ from logscope import config
 
 RAW_SCHEMA = "source_file string, source_rank int, source_path string, line_no long, raw_line string"
 _BATCH_LINES = 8192
-_SMALL_FILE = 4096
+_SMALL_FILE = 1024
 
 
 def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
