@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from logscope import jobs
@@ -11,6 +13,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffled_columns(df) -> set[str]:
+    """Names of all columns that the plan's shuffles carry."""
+    execution = df._jdf.queryExecution()
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", execution.explainString(mode))
+    assert inputs
+    return {re.sub(r"#\d+L?$", "", name) for columns in inputs for name in columns.split(", ")}
+
+
 LOG_JOBS = [
     "top_error_signatures",
     "failures_by_component",
@@ -51,6 +62,11 @@ def test_keyword_search_limits_per_keyword_before_joining(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_keyword_search_shuffles_numbers_instead_of_log_rows(spark, sf001):
+    shuffled = _shuffled_columns(jobs.keyword_search(spark, sf001))
+    assert "_number" in shuffled and "message" not in shuffled
+
+
 def test_retrieval_scores_in_cells(spark, sf001):
     for name in ("similar_incidents_dense", "similar_incidents_tfidf"):
         plan = _plan(getattr(jobs, name)(spark, sf001))
