@@ -67,6 +67,10 @@ def test_keyword_search_shuffles_numbers_instead_of_log_rows(spark, sf001):
     assert "_number" in shuffled and "message" not in shuffled
 
 
+def test_question_evidence_does_not_shuffle_log_rows(spark, sf001):
+    assert "message" not in _shuffled_columns(jobs.question_evidence(spark, sf001))
+
+
 def test_retrieval_scores_in_cells(spark, sf001):
     for name in ("similar_incidents_dense", "similar_incidents_tfidf"):
         plan = _plan(getattr(jobs, name)(spark, sf001))
