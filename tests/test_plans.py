@@ -74,7 +74,7 @@ def test_question_evidence_does_not_shuffle_log_rows(spark, sf001):
 def test_retrieval_scores_in_cells(spark, sf001):
     for name in ("similar_incidents_dense", "similar_incidents_tfidf"):
         plan = _plan(getattr(jobs, name)(spark, sf001))
-        assert "FlatMapCoGroupsInPandas" in plan
+        assert "MapInArrow" in plan and "CoGroups" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
