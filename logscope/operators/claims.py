@@ -2,7 +2,8 @@
 
 Names are looked up by their first word. A name can only stand in an answer where
 that word does, so answers and names are joined on words, and only those pairs are
-compared in full.
+compared in full. The names are few and go to the answers: Spark would judge the
+answers by their compressed size, and send them all instead.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def named_components(answers: DataFrame, names: DataFrame) -> DataFrame:
     whole = F.concat(F.lit(f"(?<!{WORD_CHARACTER})"), quoted, F.lit(f"(?!{WORD_CHARACTER})"))
     return (
         answers.withColumn("_word", F.explode(words))
-        .join(names.select("component", _first_word(F.col("component")).alias("_word")), "_word")
+        .join(F.broadcast(names.select("component", _first_word(F.col("component")).alias("_word"))), "_word")
         .filter(F.contains("answer", "component") & F.regexp_like("answer", whole))
         .drop("_word")
     )
@@ -74,7 +75,7 @@ def failures_before(claims: DataFrame, logs: DataFrame) -> DataFrame:
         events.withColumn("_within", F.sum("_n").over(within)).filter("_asked").join(hours, ["component", "_hour"])
         .select("component", "_at", (F.coalesce("_within", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("failures"))
     )
-    return asked.join(counted, ["component", "_at"]).drop("_at")
+    return asked.hint("merge").join(counted, ["component", "_at"]).drop("_at")
 
 
 def audit_answer_claims(turns: DataFrame, logs: DataFrame, incidents: DataFrame) -> DataFrame:

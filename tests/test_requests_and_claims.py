@@ -3,6 +3,7 @@
 import datetime as dt
 
 from conftest import lines_df
+from pyspark.sql import functions as F
 
 from logscope.operators import claims, requests
 from logscope.plans.ingest import ingest_all_layouts, ingest_log_files
@@ -61,3 +62,14 @@ def test_answers_name_whole_components_only(spark):
     found = claims.audit_answer_claims(frame, logs, incidents)
     assert sorted(tuple(r)[1:] for r in found.collect()) == [
         (1, "kiln-1", 2), (2, "Press line", 0), (2, "kiln-12", 0), (3, r"a\E.b", 0), (3, "kiln-1", 4), (5, "(*)", 1), (7, "kiln-1", 3)]
+
+
+def test_answers_are_not_sent_to_every_task(spark, tmp_path):
+    """Answers that compress well look small to Spark; still the names must go to them, not they to the names."""
+    turns = spark.createDataFrame([(1, 1, "press1 failed", None)], "conv_id long, turn long, answer string, asked_at timestamp")
+    turns.write.parquet(str(tmp_path / "turns"))
+    names = spark.range(1000).select(F.format_string("press%d", "id").alias("component"))
+    found = claims.named_components(spark.read.parquet(str(tmp_path / "turns")), names)
+    assert [r.component for r in found.collect()] == ["press1"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
