@@ -7,6 +7,7 @@ import re
 import pytest
 
 from logscope import jobs
+from logscope.plans.ingest import parse_partitions
 
 
 def _plan(df) -> str:
@@ -56,6 +57,11 @@ def test_ingest_shuffles_raw_lines_once_by_file_and_bucket(spark, sf001):
     assert "CartesianProduct" not in plan
 
 
+def test_parsing_tasks_stay_small(spark):
+    input_of_160_mb = spark.range(20_000_000)
+    assert parse_partitions(input_of_160_mb) >= 19
+
+
 def test_keyword_search_limits_per_keyword_before_joining(spark, sf001):
     plan = _plan(jobs.keyword_search(spark, sf001))
     assert "WindowGroupLimit" in plan and "MapInPandas" not in plan
