@@ -3,6 +3,8 @@
 from datetime import datetime, timedelta
 from statistics import median
 
+from pyspark.sql import functions as F
+
 from logscope.operators.overview import in_event_order, log_timeline
 
 
@@ -35,3 +37,11 @@ def test_positions_follow_the_event_order(spark):
 
 def test_no_rows_give_no_positions(spark):
     assert log_timeline(busy_logs(spark, 10).limit(0)).collect() == []
+
+
+def test_a_task_sorts_a_bounded_number_of_rows(spark):
+    time = F.timestamp_seconds(F.pmod(F.xxhash64("id"), F.lit(600_000)))
+    logs = spark.range(2_600_000).select(
+        time.alias("timestamp"), F.lit(0).alias("source_rank"), F.lit("/logs/plc.log").alias("source_path"), F.col("id").alias("line_no"))
+    sizes = [r["count"] for r in in_event_order(logs).groupBy("_range").count().collect()]
+    assert sum(sizes) == 2_600_000 and max(sizes) < 320_000
