@@ -171,3 +171,18 @@ def test_archive_table_matches_python_reader(spark, sf001):
 
     got = sorted(tuple(r) for r in jobs.scan_log_archives(spark, sf001).collect())
     assert got == _python_archive_lines(os.path.join(sf001, "log_archives.parquet"))
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / str(i)).mkdir()
+        (tmp_path / str(i) / "plc.log").write_text(f"press {i} ready\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "read a tree of text files")
+    try:
+        assert text_files.read_log_text_tree(spark, str(tmp_path)).count() == 60
+        status = context.statusTracker()
+        stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert max(stage.numTasks for stage in stages if stage) < 60
