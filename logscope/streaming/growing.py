@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logscope import config
 from logscope.operators.parsing import LOG_COLUMNS, LOGS_SCHEMA
-from logscope.plans.ingest import ingest_raw_lines
+from logscope.plans.ingest import ingest_raw_lines, parse_partitions
 from logscope.session import ensure_utc
 from logscope.sources import storage
 from logscope.sources.log_lines import scan_log_files
@@ -72,7 +72,7 @@ def ingest_growing_logs(
     def each_batch(batch: DataFrame, number: int) -> None:
         spark, name = batch.sparkSession, f"batch={number:012d}"
         known = file_times(spark, path, before=number)
-        rows = ingest_raw_lines(scan_log_files(batch, names), earlier_times=known).select(*LOG_COLUMNS)
+        rows = ingest_raw_lines(scan_log_files(batch, names), partitions=parse_partitions(batch), earlier_times=known).select(*LOG_COLUMNS)
         storage.publish(spark, rows, f"{path}/rows/{name}", f"{path}/rows/_staging")
         written = spark.read.schema(LOGS_SCHEMA).parquet(f"{path}/rows/{name}")
         storage.publish(spark, _updated_times(known, written), f"{path}/times/{name}", f"{path}/times/_staging")

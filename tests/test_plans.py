@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from logscope import jobs
-from logscope.plans.ingest import parse_partitions
+from logscope.plans.ingest import ingest_raw_lines, parse_partitions
 
 
 def _plan(df) -> str:
@@ -62,6 +63,22 @@ def test_parsing_tasks_stay_small(spark):
     assert parse_partitions(input_of_160_mb) >= 19
 
 
+def _lines_that_compress_well(spark, path):
+    """800,000 equal lines of one file in a table of a few hundred kilobytes."""
+    spark.range(1, 800_001, 1, 1).select(
+        F.lit("plc.log").alias("source_file"), F.lit(2).alias("source_rank"), F.lit("/logs/plc.log").alias("source_path"),
+        F.col("id").alias("line_no"), F.lit("2026-05-04T10:00:00Z [INFO] service=press ready").alias("raw_line"),
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+@pytest.mark.parametrize("ingestion", [ingest_raw_lines])
+def test_lines_that_compress_well_get_enough_tasks(spark, tmp_path, ingestion):
+    plan = _plan(ingestion(_lines_that_compress_well(spark, str(tmp_path / "lines"))))
+    tasks = re.findall(r"hashpartitioning\(source_path#\d+, _bucket#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert tasks and min(map(int, tasks)) >= 7
+
+
 def test_keyword_search_limits_per_keyword_before_joining(spark, sf001):
     plan = _plan(jobs.keyword_search(spark, sf001))
     assert "WindowGroupLimit" in plan and "MapInPandas" not in plan
