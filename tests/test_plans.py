@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logscope import jobs
-from logscope.plans.ingest import ingest_raw_lines, parse_partitions
+from logscope.plans.ingest import ingest_all_layouts, ingest_raw_lines, parse_partitions
 
 
 def _plan(df) -> str:
@@ -72,7 +72,7 @@ def _lines_that_compress_well(spark, path):
     return spark.read.parquet(path)
 
 
-@pytest.mark.parametrize("ingestion", [ingest_raw_lines])
+@pytest.mark.parametrize("ingestion", [ingest_raw_lines, ingest_all_layouts])
 def test_lines_that_compress_well_get_enough_tasks(spark, tmp_path, ingestion):
     plan = _plan(ingestion(_lines_that_compress_well(spark, str(tmp_path / "lines"))))
     tasks = re.findall(r"hashpartitioning\(source_path#\d+, _bucket#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)
