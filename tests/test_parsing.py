@@ -152,3 +152,9 @@ def test_parse_quality_counts(spark):
     assert (a.lines, a.blank_lines, a.unparsed_lines, a.unknown_severity, a.untimed_lines, a.unfilled_lines) == (12, 1, 3, 4, 4, 0)
     b = got["/logs/plc.log"]
     assert (b.lines, b.blank_lines, b.unparsed_lines, b.untimed_lines, b.unfilled_lines) == (3, 1, 1, 2, 2)
+
+
+def test_reading_times_matches_each_line_once(spark):
+    lines = spark.range(3).select(F.col("id").cast("string").alias("raw_line"))
+    plan = parsing.line_times(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(parsing._LEVEL_PATTERN) == 1
